@@ -12,8 +12,6 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = _dt.datetime(1970, 1, 1)
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,7 +23,7 @@ def epoch_ms_to_utc(ms: str | Column) -> Column:
     Adding to a zoneless epoch keeps the result independent of the session time zone
     (``timestamp_millis`` followed by a cast would shift with it).
     """
-    return F.timestamp_add("MILLISECOND", _col(ms), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", _col(ms), utc_midnight("1970-01-01"))
 
 
 def epoch_ms_utc_date(ms: str | Column) -> Column:
@@ -78,3 +76,14 @@ def http_ok(status: str | Column) -> Column:
     """A 2xx HTTP status."""
     s = _col(status)
     return (s >= 200) & (s <= 299)
+
+
+def utc_midnight(day: str | _dt.date) -> Column:
+    """A zoneless timestamp literal at 00:00 of a day, built from text so that neither
+    the Python nor the session time zone can shift it."""
+    return F.lit(f"{_dt.date.fromisoformat(str(day)).isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
+def date_literal(day: str | _dt.date) -> Column:
+    """A date literal from ``YYYY-MM-DD`` text (or a date)."""
+    return F.lit(_dt.date.fromisoformat(str(day)).isoformat()).cast("date")
