@@ -57,14 +57,15 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def upsert_if_newer(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str | Sequence[str]
 ) -> DataFrame:
-    """Per key, the stored or batch row with the greatest ``version``.
+    """Per key, the stored or batch row with the greatest ``version`` (one column, or
+    several compared in turn).
 
     Replaying a batch, or applying batches out of order, gives the same table.
     """
     both = target.unionByName(batch.select(*target.columns))
-    return latest_per_key(both, keys, [version])
+    return latest_per_key(both, keys, [version] if isinstance(version, str) else list(version))
 
 
 def insert_ignore(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

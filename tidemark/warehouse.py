@@ -116,7 +116,7 @@ class Warehouse:
         batch: DataFrame,
         *,
         how: str = "upsert",
-        version: str | None = None,
+        version: str | Sequence[str] | None = None,
     ) -> DataFrame:
         """Merge a batch into the table by its key and return the table.
 
