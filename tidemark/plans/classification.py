@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.merge import first_per_key
 from tidemark.schemas import NAICS_CODES, SIC_CODES, SIC_TO_NAICS
-from tidemark.sources.landing import read_landed
+from tidemark.sources.files import scan_parquet
+from tidemark.sources.landing import landed_path, read_landed
 from tidemark.warehouse import Warehouse
 
 # Row order of a list as DuckDB sees it: the scan order of the one file.
@@ -75,3 +76,12 @@ def load_crosswalk(spark: SparkSession, landing: str, warehouse: Warehouse | Non
         spark, landing, "sic_naics_map", ["sic_code", "naics_code"], ["sic_description", "naics_description"]
     )
     return wh.replace(SIC_TO_NAICS, first)
+
+
+SCAN_CROSSWALK_SQL = "SELECT sic_code, sic_description, naics_code, naics_description FROM sic_naics_map"
+
+
+def scan_crosswalk(spark: SparkSession, landing: str) -> DataFrame:
+    """The landed crosswalk file as stored: every row, repeats included, with its
+    column names and values unchanged."""
+    return scan_parquet(spark, landed_path(landing, "sic_naics_map"))

@@ -34,9 +34,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_TICKER = "EXGIV"
 
-# One company row per successful stock-details response, no winner chosen.
-PROJECT_COMPANY_SQL = """
-SELECT response_id AS seq,
+# The 11 company columns of a details body, and the test for a successful stock body.
+_COMPANY_FIELDS_SQL = """
        request_ticker AS ticker,
        json_extract_string(body, '$.name') AS name,
        CAST(round_even(CAST(json_extract_string(body, '$.market_cap') AS DOUBLE), 0) AS BIGINT) AS market_cap,
@@ -48,9 +47,14 @@ SELECT response_id AS seq,
        CAST(json_extract_string(body, '$.share_class_shares_outstanding') AS BIGINT) AS shares_outstanding,
        CAST(json_extract_string(body, '$.total_employees') AS BIGINT) AS total_employees,
        CAST(json_extract_string(body, '$.sic_code') AS INTEGER) AS sic_code
+"""
+_OK_OBJECT_SQL = "status = 'ok' AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT'"
+
+# One company row per successful stock-details response, no winner chosen.
+PROJECT_COMPANY_SQL = f"""
+SELECT response_id AS seq, {_COMPANY_FIELDS_SQL}
 FROM detail_responses
-WHERE status = 'ok' AND lower(requested_type) = 'stocks'
-  AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT'
+WHERE lower(requested_type) = 'stocks' AND {_OK_OBJECT_SQL}
 """
 
 LOAD_COMPANY_DETAILS_SQL = f"""
@@ -85,9 +89,9 @@ COMPANY_INDUSTRY_ALL_SQL = _INDUSTRY_SELECT
 
 COMPANY_INDUSTRY_SQL = _INDUSTRY_SELECT + f"WHERE upper(cd.ticker) = upper('{DEFAULT_TICKER}')\n"
 
-# The latest stock-details response per requested symbol, decoded; failures skipped.
-SRC_TICKER_DETAILS_BATCH_SQL = """
-SELECT request_ticker,
+# Every details field of a body by name, values as landed.
+_DETAIL_FIELDS_SQL = """
+       request_ticker,
        json_extract_string(body, '$.ticker') AS ticker,
        json_extract_string(body, '$.name') AS name,
        json_extract_string(body, '$.market') AS market,
@@ -105,13 +109,28 @@ SELECT request_ticker,
        json_extract_string(body, '$.cik') AS cik,
        json_extract_string(body, '$.description') AS description,
        json_extract_string(body, '$.type') AS type
+"""
+
+# The latest successful stock-details response per requested symbol, decoded.
+SRC_TICKER_DETAILS_BATCH_SQL = f"""
+SELECT {_DETAIL_FIELDS_SQL}
 FROM (SELECT *, row_number() OVER (PARTITION BY request_ticker ORDER BY response_id DESC) AS _k
       FROM detail_responses
-      WHERE lower(requested_type) = 'stocks' AND status = 'ok'
-        AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT')
+      WHERE lower(requested_type) = 'stocks' AND {_OK_OBJECT_SQL})
 WHERE _k = 1
 """
 
+# The latest response of the default symbol, if it succeeded.
+_LATEST_DEFAULT_RESPONSE = f"""
+(SELECT * FROM (SELECT * FROM detail_responses WHERE request_ticker = '{DEFAULT_TICKER}'
+                ORDER BY response_id DESC LIMIT 1)
+ WHERE {_OK_OBJECT_SQL})
+"""
+
+SRC_TICKER_DETAILS_SQL = f"SELECT {_DETAIL_FIELDS_SQL} FROM {_LATEST_DEFAULT_RESPONSE}"
+
+LOAD_TICKER_DETAILS_SQL = f"SELECT {_COMPANY_FIELDS_SQL} FROM {_LATEST_DEFAULT_RESPONSE}"
+
 
 # --- decoding -------------------------------------------------------------------------
 

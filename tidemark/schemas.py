@@ -109,6 +109,20 @@ STATEMENTS = ["INCOME_STATEMENT", "BALANCE_SHEET", "CASH_FLOW", "EARNINGS", "OVE
 # --- stored tables ------------------------------------------------------------------
 
 
+def ddl_names(ddl: str) -> list[str]:
+    """Column names of a flat ``name type, ...`` DDL string (read without Spark)."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split(" ")[0])
+            start = i + 1
+    return names
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A stored table: its public schema and key, plus how it is laid out on storage.
@@ -134,7 +148,7 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
-        return self.schema.fieldNames()
+        return ddl_names(self.ddl)
 
     @property
     def stored_ddl(self) -> str:
@@ -214,6 +228,9 @@ TREASURY_CURVES = TableSpec(
     "treasury_curves",
     "date date, " + ", ".join(f"{s} float" for s in CURVE_SERIES),
     keys=("date",),
+    hidden={"year": "int"},
+    derive={"year": lambda: F.year("date")},
+    partition_by=("year",),
     sort_by=("date",),
 )
 
@@ -223,6 +240,9 @@ CURVE_CELLS = TableSpec(
     "treasury_curve_cells",
     "series_id string, date date, obs_id bigint, value float",
     keys=("series_id", "date"),
+    hidden={"year": "int"},
+    derive={"year": lambda: F.year("date")},
+    partition_by=("year",),
 )
 
 NAICS_CODES = TableSpec("naics_codes", "naics_code int, description string", keys=("naics_code",))
