@@ -1,9 +1,9 @@
 """A folder of keyed Parquet tables, written safely.
 
 Spark cannot overwrite a path it is reading from: the old files are deleted before the
-new ones exist. So every write here is staged: the new rows are first written to a
-staging folder, and only then copied over the table. A failed job leaves the old
-table intact. Partitioned tables are rewritten partition by partition: a merge reads,
+new ones exist. So every write over an existing table is staged: the new rows are
+first written to a staging folder, and only then copied over the table. A failed job
+leaves the old table intact. Partitioned tables are rewritten partition by partition: a merge reads,
 merges and overwrites only the partitions its batch touches.
 """
 
@@ -24,6 +24,12 @@ from tidemark.session import new_folder, path_exists, remove_own_folder
 _MAX_LISTED_PARTITIONS = 5000
 
 
+def _partition_key(columns: Sequence[str]):
+    """One text value per partition: the partition values joined by a separator that
+    does not occur in them, with a marker for NULL."""
+    return F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in columns])
+
+
 class Warehouse:
     """Keyed tables stored as Parquet folders below ``root``."""
 
@@ -64,27 +70,41 @@ class Warehouse:
         rows.write.mode("errorifexists").parquet(stage)
         return stage
 
-    def _publish(self, spec: TableSpec, stage: str, only_touched: bool) -> None:
-        staged = self.spark.read.schema(spec.stored_schema).parquet(stage)
+    def _write(self, spec: TableSpec, rows: DataFrame, only_touched: bool) -> None:
         layout = [*spec.partition_by, *spec.sort_by]
-        if spec.sort_by:
-            # Range-partitioning on (partition, sort) columns splits big partitions over
-            # many tasks and clusters each file by the sort key for row-group skipping.
-            staged = staged.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        elif spec.partition_by:
-            staged = staged.sortWithinPartitions(*spec.partition_by)
-        writer = staged.write.mode("overwrite")
+        if spec.partition_by and not spec.sort_by:
+            layout = list(dict.fromkeys([*spec.partition_by, *spec.keys]))
+        if layout:
+            # Range-partitioning on (partition, sort or key) columns gives each task a
+            # few neighbouring partitions (few files each), splits a hot partition over
+            # several tasks, and clusters each file by the sort key for row-group skipping.
+            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        writer = rows.write.mode("overwrite")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by).option(
                 "partitionOverwriteMode", "dynamic" if only_touched else "static"
             )
         writer.parquet(self.path(spec.name))
+
+    def _publish(self, spec: TableSpec, stage: str, only_touched: bool) -> None:
+        self._write(spec, self.spark.read.schema(spec.stored_schema).parquet(stage), only_touched)
         remove_own_folder(self.spark, stage)
 
+    def _store(self, spec: TableSpec, rows: DataFrame, only_touched: bool, fresh: bool) -> None:
+        """Write ``rows`` as the table (or its touched partitions).
+
+        A table that does not exist yet is written directly: nothing reads its path,
+        and Spark's commit protocol publishes the files only if the job succeeds.
+        Otherwise the rows (which read the table) are staged first.
+        """
+        if fresh:
+            self._write(spec, rows, only_touched=False)
+        else:
+            self._publish(spec, self._stage(spec, rows), only_touched)
+
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Make the table hold exactly ``rows``: stage them, then replace the table."""
-        stage = self._stage(spec, spec.conform(rows))
-        self._publish(spec, stage, only_touched=False)
+        """Make the table hold exactly ``rows`` (staged first if the table exists)."""
+        self._store(spec, spec.conform(rows), only_touched=False, fresh=not self.exists(spec.name))
         return self.read(spec)
 
     def drop(self, spec: TableSpec) -> None:
@@ -92,23 +112,24 @@ class Warehouse:
         self.replace(spec, self.spark.createDataFrame([], spec.stored_schema))
 
     def _touched(self, spec: TableSpec, batch: DataFrame):
-        """The stored rows in the partitions ``batch`` touches, and whether that is a subset."""
+        """The stored rows in the partitions ``batch`` touches, and whether that is a subset.
+
+        The touched partitions are matched by one IN test on a key built from the
+        partition columns only, so Spark prunes the partition listing with it and the
+        filter stays a hash-set lookup however many partitions a batch touches.
+        """
         stored = self.scan(spec)
         if not spec.partition_by:
             return stored, False
-        parts = batch.select(*spec.partition_by).distinct()
-        values = parts.limit(_MAX_LISTED_PARTITIONS + 1).collect()
+        key = _partition_key(spec.partition_by)
+        values = [
+            r[0] for r in batch.select(key.alias("_part")).distinct().limit(_MAX_LISTED_PARTITIONS + 1).collect()
+        ]
         if len(values) > _MAX_LISTED_PARTITIONS:
             return stored, False
         if not values:
             return stored.limit(0), True
-        cond = F.lit(False)
-        for row in values:
-            match = F.lit(True)
-            for c in spec.partition_by:
-                match = match & F.col(c).eqNullSafe(F.lit(row[c]))
-            cond = cond | match
-        return stored.filter(cond), True
+        return stored.filter(key.isin(values)), True
 
     def merge(
         self,
@@ -125,7 +146,11 @@ class Warehouse:
         rewritten.
         """
         batch = spec.conform(batch)
-        stored, only_touched = self._touched(spec, batch)
+        fresh = not self.exists(spec.name)
+        if fresh:
+            stored, only_touched = self.spark.createDataFrame([], spec.stored_schema), False
+        else:
+            stored, only_touched = self._touched(spec, batch)
         keys: Sequence[str] = spec.keys
         if how == "upsert" and version is not None:
             merged = upsert_if_newer(stored, batch, keys, version)
@@ -135,8 +160,7 @@ class Warehouse:
             merged = insert_ignore(stored, batch, keys)
         else:
             raise ValueError(f"unknown merge {how!r}")
-        stage = self._stage(spec, merged)
-        self._publish(spec, stage, only_touched=only_touched)
+        self._store(spec, merged, only_touched, fresh)
         return self.read(spec)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
