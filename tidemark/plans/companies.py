@@ -183,7 +183,7 @@ def src_ticker_details_batch(
     ok = _stock_details(spark, landing)
     if tickers is not None:
         wanted = spark.createDataFrame([(t,) for t in dict.fromkeys(tickers)], "request_ticker string")
-        ok = ok.join(F.broadcast(wanted), "request_ticker", "left_semi")
+        ok = ok.join(broadcast_if_small(wanted), "request_ticker", "left_semi")
     latest = latest_per_key(ok.select("request_ticker", "response_id", "body"), ["request_ticker"], ["response_id"])
     out = decode_details(latest).select("request_ticker", *DETAIL_COLUMNS)
     if report:

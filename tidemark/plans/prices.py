@@ -26,6 +26,7 @@ from tidemark.functions.columns import (
     round_to_long,
     utc_midnight,
 )
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.merge import latest_per_key
 from tidemark.schemas import PRICE_DATA
 from tidemark.sources.landing import read_landed
@@ -288,7 +289,7 @@ def listed_symbols(spark: SparkSession, landing: str) -> DataFrame:
     """Distinct symbols of the ok pages of each market's latest listing run."""
     pages = read_landed(spark, landing, "symbol_pages")
     latest = pages.groupBy("market").agg(F.max("run_id").alias("run_id"))
-    ok = pages.filter(F.col("status") == "ok").join(F.broadcast(latest), ["market", "run_id"], "left_semi")
+    ok = pages.filter(F.col("status") == "ok").join(broadcast_if_small(latest), ["market", "run_id"], "left_semi")
     records = decode_symbol_pages(ok)
     return records.select("ticker").filter(F.col("ticker").isNotNull()).distinct()
 

@@ -92,6 +92,7 @@ def src_ticker_list(
     records = symbol_records(spark, landing).filter(F.col("page_market") == market)
     if run_id is None:
         pages = read_landed(spark, landing, "symbol_pages").filter(F.col("market") == market)
+        # A global aggregate: exactly one row, so broadcasting it is always safe.
         latest_run = pages.agg(F.max("run_id").alias("run_id"))
         records = records.join(F.broadcast(latest_run), "run_id", "left_semi")
     else:
