@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (
@@ -135,13 +135,19 @@ def flatten_bars(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def price_candidates(batches: DataFrame) -> DataFrame:
+def price_candidates(batches: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Price rows of the bars of ok batches, before choosing a winner per key:
     ticker, bar time as zoneless UTC, OHLC as float, volume rounded half to even,
     and the batch id as version. Bars without symbol or time are left out (see
-    ``rejected_bars``)."""
+    ``rejected_bars``); with an ``observation``, the pass that reads the bars also
+    counts them (``bars``) and the ones left out (``rejected``)."""
     bars = bar_rows(batches.filter((F.col("status") == "ok") & F.col("bars").isNotNull()))
-    return bars.filter(F.col("ticker").isNotNull() & F.col("timestamp").isNotNull()).select(
+    unkeyed = F.col("ticker").isNull() | F.col("timestamp").isNull()
+    if observation is not None:
+        bars = bars.observe(
+            observation, F.count(F.lit(1)).alias("bars"), F.count_if(unkeyed).alias("rejected")
+        )
+    return bars.filter(~unkeyed).select(
         "ticker",
         epoch_ms_to_utc("timestamp").alias("date"),
         F.col("open").cast("float").alias("open"),
@@ -161,10 +167,11 @@ def rejected_bars(batches: DataFrame) -> DataFrame:
     )
 
 
-def merge_bars(wh: Warehouse, batches: DataFrame) -> DataFrame:
+def merge_bars(wh: Warehouse, batches: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Upsert the bars of landed batches into ``price_data``; a stored bar is only
     replaced by one from a greater batch id. Returns the table."""
-    winners = latest_per_key(price_candidates(batches), list(PRICE_DATA.keys), ["batch_id"])
+    candidates = price_candidates(batches, observation)
+    winners = latest_per_key(candidates, list(PRICE_DATA.keys), ["batch_id"])
     return wh.merge(PRICE_DATA, winners, version="batch_id")
 
 
@@ -175,15 +182,19 @@ def load_price_history(
 
     One row per (symbol as given, bar time): the bar of the greatest batch id wins with
     all its values; bars outside the requested window are kept; stored rows of other
-    keys are kept. Bars without a symbol or time are reported and not loaded.
+    keys are kept. Bars without a symbol or time are not loaded; with ``report`` their
+    number is logged, counted in the same pass that loads the bars.
     """
     wh = warehouse or Warehouse.fresh(spark, "prices")
     batches = read_landed(spark, landing, "bar_batches")
-    if report:
-        n = rejected_bars(batches).count()
-        if n:
-            log.warning("price load: %d bars without symbol or timestamp not loaded", n)
-    return merge_bars(wh, batches)
+    observation = Observation("price_load") if report else None
+    table = merge_bars(wh, batches, observation)
+    if observation is not None:
+        counts = observation.get
+        log.info("price load: %d bars read", counts["bars"])
+        if counts["rejected"]:
+            log.warning("price load: %d bars without symbol or timestamp not loaded", counts["rejected"])
+    return table
 
 
 def _prices(spark: SparkSession, landing: str, warehouse: Warehouse | None) -> Warehouse:

@@ -220,7 +220,10 @@ TREASURY_YIELDS = TableSpec(
     "curve_id int, date date, maturity string, yield float",
     keys=("curve_id", "date", "maturity"),
     required=("curve_id", "date", "maturity"),
-    hidden={"record_id": "bigint"},
+    # A load rewrites only the years its records touch.
+    hidden={"record_id": "bigint", "year": "int"},
+    derive={"year": lambda: F.year("date")},
+    partition_by=("year",),
     sort_by=("curve_id", "date"),
 )
 
