@@ -170,9 +170,9 @@ def rejected_bars(batches: DataFrame) -> DataFrame:
 def merge_bars(wh: Warehouse, batches: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Upsert the bars of landed batches into ``price_data``; a stored bar is only
     replaced by one from a greater batch id. Returns the table."""
-    candidates = price_candidates(batches, observation)
-    winners = latest_per_key(candidates, list(PRICE_DATA.keys), ["batch_id"])
-    return wh.merge(PRICE_DATA, winners, version="batch_id")
+    # The versioned merge keeps, per key, the greatest batch id among stored and new
+    # rows, so the bars need no winner chosen first (one shuffle, not two).
+    return wh.merge(PRICE_DATA, price_candidates(batches, observation), version="batch_id")
 
 
 def load_price_history(

@@ -93,9 +93,8 @@ def merge_snapshots(wh: Warehouse, docs: DataFrame) -> DataFrame:
     """Save the latest document per (statement, snapshot day, symbol) of ``docs`` into
     the snapshot table; a stored document is only replaced by a later fetch. Only the
     (statement, day) partitions the documents touch are rewritten."""
-    keys = list(STATEMENT_SNAPSHOTS.keys)
-    winners = latest_per_key(snapshot_candidates(docs), keys, ["fetched_at", "doc_id"])
-    return wh.merge(STATEMENT_SNAPSHOTS, winners, version=["fetched_at", "doc_id"])
+    # The versioned merge picks the latest document per key among stored and new ones.
+    return wh.merge(STATEMENT_SNAPSHOTS, snapshot_candidates(docs), version=["fetched_at", "doc_id"])
 
 
 def snapshot_financial_statements(

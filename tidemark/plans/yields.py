@@ -144,8 +144,8 @@ def load_treasury_yields(spark: SparkSession, landing: str, warehouse: Warehouse
         F.col("curve_id").cast("int").alias("curve_id"), "date", "maturity",
         F.col("yield").cast("float").alias("yield"), "record_id",
     )
-    winners = latest_per_key(candidates, list(TREASURY_YIELDS.keys), ["record_id"])
-    return wh.merge(TREASURY_YIELDS, winners, version="record_id")
+    # The versioned merge picks the greatest record id per key among stored and new rows.
+    return wh.merge(TREASURY_YIELDS, candidates, version="record_id")
 
 
 def load_curve_metadata(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
