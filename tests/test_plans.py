@@ -19,13 +19,13 @@ def test_company_industry_broadcasts_the_crosswalk(spark, tiny):
     assert "SortMergeJoin" not in plan
 
 
-def test_price_range_prunes_years_and_pushes_the_symbol(spark, tiny):
+def test_price_range_prunes_months_and_pushes_the_symbol(spark, tiny):
     wh = Warehouse.fresh(spark, "test-plan-prices")
     prices.load_price_history(spark, tiny, wh)
     df = prices.price_history_range(spark, tiny, start_date="2024-03-01", end_date="2024-06-28", warehouse=wh)
     plan = plan_of(df)
-    assert "PartitionFilters: [isnotnull(year" in plan
-    assert ">= 2024)" in plan and "<= 2024)]" in plan
+    assert "PartitionFilters: [isnotnull(month" in plan
+    assert ">= 202403)" in plan and "<= 202406)]" in plan
     assert "EqualTo(ticker_key,I:QMX100)" in plan
     assert "GreaterThanOrEqual(date,2024-03-01T00:00)" in plan
 

@@ -6,9 +6,9 @@ greatest ``batch_id`` (the vendor's latest statement of it) wins. ``price_data``
 that batch id as a hidden version, so later loads, replays and streamed loads only
 ever replace a bar with a newer one.
 
-``price_data`` is partitioned by year and clustered by the upper-cased symbol: a
+``price_data`` is partitioned by month and clustered by the upper-cased symbol: a
 case-insensitive symbol lookup becomes a pushed-down equality, and date bounds prune
-whole years.
+whole months.
 """
 
 from __future__ import annotations
@@ -228,6 +228,11 @@ def price_history(
     return _public(_symbol_rows(wh, ticker), required, repr(ticker))
 
 
+def _month(day: dt.date) -> int:
+    """The ``yyyymm`` partition value of a day."""
+    return day.year * 100 + day.month
+
+
 def price_history_range(
     spark: SparkSession,
     landing: str,
@@ -242,20 +247,20 @@ def price_history_range(
 
     Bounds are independent; None or '' means no bound. ``date >= start 00:00`` and
     ``date <= end 00:00``, so a bar stamped 05:00 on the end day is left out unless
-    ``whole_end_day``. Bounds also prune whole year partitions.
+    ``whole_end_day``. Bounds also prune whole month partitions.
     """
     wh = _prices(spark, landing, warehouse)
     rows = _symbol_rows(wh, ticker)
     if start_date:
         start = dt.date.fromisoformat(start_date)
-        rows = rows.filter((F.col("year") >= start.year) & (F.col("date") >= utc_midnight(start)))
+        rows = rows.filter((F.col("month") >= _month(start)) & (F.col("date") >= utc_midnight(start)))
     if end_date:
         end = dt.date.fromisoformat(end_date)
         if whole_end_day:
             rows = rows.filter(F.col("date") < utc_midnight(end + dt.timedelta(days=1)))
         else:
             rows = rows.filter(F.col("date") <= utc_midnight(end))
-        rows = rows.filter(F.col("year") <= end.year)
+        rows = rows.filter(F.col("month") <= _month(end))
     return _public(rows, required, f"{ticker!r} in range")
 
 

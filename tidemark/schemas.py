@@ -192,17 +192,21 @@ COMPANY_DETAILS = TableSpec(
 )
 COMPANY_COLUMNS = COMPANY_DETAILS.columns
 
-# Daily bars: partitioned by year, sorted by the upper-cased symbol so a case-insensitive
-# symbol lookup is a pushed-down equality on ``ticker_key``; ``batch_id`` is the version
-# that decides which landed bar a stored row came from.
+# Daily bars: partitioned by calendar month (``yyyymm``), so a daily load rewrites one
+# month and date bounds prune to the months they cover; sorted by the upper-cased symbol
+# so a case-insensitive symbol lookup is a pushed-down equality on ``ticker_key``;
+# ``batch_id`` is the version that decides which landed bar a stored row came from.
 PRICE_DATA = TableSpec(
     "price_data",
     "ticker string, date timestamp_ntz, open float, high float, low float, close float, "
     "volume bigint",
     keys=("ticker", "date"),
-    hidden={"batch_id": "bigint", "ticker_key": "string", "year": "int"},
-    derive={"ticker_key": lambda: F.upper("ticker"), "year": lambda: F.year("date")},
-    partition_by=("year",),
+    hidden={"batch_id": "bigint", "ticker_key": "string", "month": "int"},
+    derive={
+        "ticker_key": lambda: F.upper("ticker"),
+        "month": lambda: F.year("date") * 100 + F.month("date"),
+    },
+    partition_by=("month",),
     sort_by=("ticker_key", "date"),
 )
 
