@@ -92,7 +92,7 @@ def snapshot_candidates(docs: DataFrame) -> DataFrame:
 def merge_snapshots(wh: Warehouse, docs: DataFrame) -> DataFrame:
     """Save the latest document per (statement, snapshot day, symbol) of ``docs`` into
     the snapshot table; a stored document is only replaced by a later fetch. Only the
-    (statement, day) partitions the documents touch are rewritten."""
+    day partitions the documents touch are rewritten."""
     # The versioned merge picks the latest document per key among stored and new ones.
     return wh.merge(STATEMENT_SNAPSHOTS, snapshot_candidates(docs), version=["fetched_at", "doc_id"])
 
@@ -102,7 +102,7 @@ def snapshot_financial_statements(
 ) -> DataFrame:
     """Save each symbol's latest statement document per statement and London day.
 
-    Documents are stored grouped (partitioned) by statement and snapshot day; a rerun
+    Documents are stored partitioned by snapshot day and sorted by statement; a rerun
     the same day replaces that symbol's document; failed fetches are not saved;
     documents of other days are kept.
     """

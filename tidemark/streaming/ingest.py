@@ -130,7 +130,7 @@ def start_statement_snapshots(
 
     Per (statement, London day, symbol) the document with the greatest fetch time, then
     doc id, is kept; a document landing later with an earlier fetch time replaces
-    nothing. Only the touched (statement, day) partitions are rewritten.
+    nothing. Only the touched day partitions are rewritten.
     """
     stream = landed_stream(spark, landing_folder, "statement_docs", max_files_per_trigger)
     return _start(
