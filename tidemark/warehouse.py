@@ -1,9 +1,11 @@
 """A folder of keyed Parquet tables, written safely.
 
 Spark cannot overwrite a path it is reading from: the old files are deleted before the
-new ones exist. So every write over an existing table is staged: the new rows are
-first written to a staging folder, and only then copied over the table. A failed job
-leaves the old table intact. Partitioned tables are rewritten partition by partition: a merge reads,
+new ones exist. So a rewrite of a whole existing table is staged: the new rows are
+first written to a staging folder, and only then copied over the table. A rewrite of
+some partitions uses dynamic partition overwrite, whose commit protocol stages the new
+files itself and swaps partitions in only when the job succeeds. Either way a failed
+job leaves the old table intact. Partitioned tables are rewritten partition by partition: a merge reads,
 merges and overwrites only the partitions its batch touches.
 """
 
@@ -94,11 +96,17 @@ class Warehouse:
         """Write ``rows`` as the table (or its touched partitions).
 
         A table that does not exist yet is written directly: nothing reads its path,
-        and Spark's commit protocol publishes the files only if the job succeeds.
-        Otherwise the rows (which read the table) are staged first.
+        and Spark's commit protocol publishes the files only if the job succeeds. A
+        rewrite of some partitions goes through dynamic partition overwrite. A rewrite
+        of the whole table (which reads the table) is staged first.
         """
         if fresh:
             self._write(spec, rows, only_touched=False)
+        elif only_touched:
+            # Dynamic partition overwrite stages the new files itself and swaps the
+            # touched partitions in only at job commit, after every task has read its
+            # input, so a merge may read the partitions it replaces.
+            self._write(spec, rows, only_touched=True)
         else:
             self._publish(spec, self._stage(spec, rows), only_touched)
 
