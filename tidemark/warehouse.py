@@ -21,6 +21,9 @@ from tidemark.operators.merge import insert_ignore, upsert, upsert_if_newer
 from tidemark.schemas import TABLES, TableSpec
 from tidemark.session import new_folder, path_exists, remove_own_folder
 
+# Table files are zstd-compressed: smaller than the default snappy at similar speed.
+_CODEC = "zstd"
+
 # Above this many touched partitions a merge rewrites every partition instead of
 # listing them in a filter.
 _MAX_LISTED_PARTITIONS = 5000
@@ -69,7 +72,7 @@ class Warehouse:
 
     def _stage(self, spec: TableSpec, rows: DataFrame) -> str:
         stage = f"{self.root}/_staging/{spec.name}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").parquet(stage)
+        rows.write.mode("errorifexists").option("compression", _CODEC).parquet(stage)
         return stage
 
     def _write(self, spec: TableSpec, rows: DataFrame, only_touched: bool) -> None:
@@ -81,7 +84,7 @@ class Warehouse:
             # few neighbouring partitions (few files each), splits a hot partition over
             # several tasks, and clusters each file by the sort key for row-group skipping.
             rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        writer = rows.write.mode("overwrite")
+        writer = rows.write.mode("overwrite").option("compression", _CODEC)
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by).option(
                 "partitionOverwriteMode", "dynamic" if only_touched else "static"
@@ -177,7 +180,7 @@ class Warehouse:
         Appending never deletes stored files, so it needs no staging: Spark's commit
         protocol publishes the new files only when the write job succeeds.
         """
-        writer = spec.conform(rows).write.mode("append")
+        writer = spec.conform(rows).write.mode("append").option("compression", _CODEC)
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(spec.name))
