@@ -265,10 +265,9 @@ STATEMENT_SNAPSHOTS = TableSpec(
     "statement string, snapshot_date date, ticker string, label string, body string",
     keys=("statement", "snapshot_date", "ticker"),
     hidden={"fetched_at": "timestamp_ntz", "doc_id": "bigint"},
-    # One partition per London day: a daily run rewrites only that day; inside it, files
-    # are sorted by statement and symbol so a statement's row groups can be skipped to.
-    partition_by=("snapshot_date",),
-    sort_by=("statement", "ticker"),
+    # Grouped by statement and London day: a daily run rewrites only that day's
+    # partition of each statement.
+    partition_by=("statement", "snapshot_date"),
 )
 
 TABLES = {
