@@ -130,7 +130,9 @@ class TableSpec:
     ``hidden`` columns are stored but not part of the table's public schema (a version
     used by conditional merges, a partition column, a search key); ``partition_by``
     names stored columns to partition the files by; ``sort_by`` orders rows inside
-    each file so Parquet min/max statistics can skip row groups.
+    each file so Parquet min/max statistics can skip row groups. ``spread_partitions``
+    marks tables of many small partitions, whose writes are spread over a fixed number
+    of tasks rather than sized by bytes.
     """
 
     name: str
@@ -141,6 +143,7 @@ class TableSpec:
     derive: dict[str, object] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    spread_partitions: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -266,8 +269,9 @@ STATEMENT_SNAPSHOTS = TableSpec(
     keys=("statement", "snapshot_date", "ticker"),
     hidden={"fetched_at": "timestamp_ntz", "doc_id": "bigint"},
     # Grouped by statement and London day: a daily run rewrites only that day's
-    # partition of each statement.
+    # partition of each statement. A backfill touches many small partitions.
     partition_by=("statement", "snapshot_date"),
+    spread_partitions=True,
 )
 
 TABLES = {

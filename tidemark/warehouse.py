@@ -83,11 +83,15 @@ class Warehouse:
             # Range-partitioning on (partition, sort or key) columns gives each task a
             # few neighbouring partitions (few files each), splits a hot partition over
             # several tasks, and clusters each file by the sort key for row-group skipping.
-            # The task count is explicit (the session's shuffle partitions): a write's cost
-            # follows the number of files, so size-based coalescing must not fold many
-            # small partitions into one task.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartitionByRange(tasks, *layout).sortWithinPartitions(*layout)
+            # Tasks are sized by bytes (adaptive execution), except for tables of many
+            # small partitions: there a write's cost follows the number of files, so they
+            # are spread over the session's shuffle partitions.
+            if spec.spread_partitions:
+                tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                rows = rows.repartitionByRange(tasks, *layout)
+            else:
+                rows = rows.repartitionByRange(*layout)
+            rows = rows.sortWithinPartitions(*layout)
         writer = rows.write.mode("overwrite").option("compression", _CODEC)
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by).option(
