@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same, duck, rows_of
+from sqlcheck import assert_same, duck, rows_of
 from tidemark.plans import classification, companies, curves, prices, tickers, yields
 from tidemark.schemas import COMPANY_DETAILS, CURVES, TICKERS
 from tidemark.warehouse import Warehouse

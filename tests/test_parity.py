@@ -2,7 +2,7 @@
 
 import pytest
 
-from oracle import assert_same
+from sqlcheck import assert_same
 from tidemark.plans import audits, classification, companies, curves, prices, statements, tickers, yields
 
 JOBS = [

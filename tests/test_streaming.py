@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same
+from sqlcheck import assert_same
 from tidemark.plans.curves import LOAD_TREASURY_CURVES_SQL
 from tidemark.plans.prices import LOAD_PRICE_HISTORY_SQL
 from tidemark.schemas import LANDED, PRICE_DATA, TREASURY_CURVES
