@@ -112,11 +112,12 @@ def duplicate_audit_all_tables(spark: SparkSession, landing: str) -> DataFrame:
     """For every landed feed and its natural key: distinct keys, keys with more than
     one row, and rows beyond the first per key. Identical copies count once."""
     batches = read_landed(spark, landing, "bar_batches").filter(F.col("status") == "ok")
-    # Copies of a batch carry the same bars in the same positions.
+    # Copies of a batch carry the same bars, so copies are dropped per batch before the
+    # bars are exploded: the shuffle carries one row (and only the bar times) per batch.
     bars = (
-        batches.select("batch_id", "ticker", F.posexplode("bars").alias("pos", "bar"))
-        .select("batch_id", "pos", "ticker", F.col("bar.timestamp").alias("ts"))
-        .dropDuplicates(["batch_id", "pos"])
+        batches.select("batch_id", "ticker", F.col("bars.timestamp").alias("times"))
+        .dropDuplicates(["batch_id"])
+        .select("ticker", F.explode("times").alias("ts"))
     )
     details = read_landed(spark, landing, "detail_responses").filter(F.col("status") == "ok")
     yields = read_landed(spark, landing, "yield_records")
