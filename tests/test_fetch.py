@@ -58,3 +58,11 @@ def test_pending_requests_feed_the_fetch(spark, tiny):
     landed = fetch_responses(pending, made_up_fetch_function(), retry_wait=0.0)
     assert landed.columns == [*pending.columns, "status", "attempts", "error", "body", "fetched_at"]
     assert landed.count() == pending.count()
+
+
+def test_fetch_needs_at_least_one_attempt(spark):
+    import pytest
+
+    requests = spark.createDataFrame([("AAA",)], "ticker string")
+    with pytest.raises(ValueError):
+        fetch_responses(requests, made_up_fetch_function(), max_attempts=0)

@@ -80,3 +80,14 @@ def test_insert_ignore_keeps_stored_rows(spark):
         how="insert_ignore",
     )
     assert table(wh, TICKERS) == [("A", "old", "m", "us", True, "x"), ("C", "c", "m", "us", None, None)]
+
+
+def test_rewrites_leave_no_staging_folders(spark):
+    from tidemark.session import list_names
+
+    wh = Warehouse.fresh(spark, "test-staging")
+    rows = spark.createDataFrame([("A", "a", "m", "us", True, "x")], TICKERS.ddl)
+    wh.replace(TICKERS, rows)
+    wh.replace(TICKERS, wh.read(TICKERS).withColumn("name", F.upper("name")))
+    assert table(wh, TICKERS) == [("A", "A", "m", "us", True, "x")]
+    assert list_names(spark, f"{wh.root}/_staging") == []
