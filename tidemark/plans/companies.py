@@ -178,7 +178,8 @@ def src_ticker_details_batch(
     """Decoded details for many symbols (default: every requested one).
 
     Per symbol the latest successful stock-details response wins; symbols without one
-    are skipped. With ``report``, logs how many symbols were requested and found.
+    are skipped. With ``report``, logs how many symbols were requested and found; the
+    decoded rows are then saved once (a checkpoint) and the result reads them.
     """
     ok = _stock_details(spark, landing)
     if tickers is not None:
@@ -187,6 +188,9 @@ def src_ticker_details_batch(
     latest = latest_per_key(ok.select("request_ticker", "response_id", "body"), ["request_ticker"], ["response_id"])
     out = decode_details(latest).select("request_ticker", *DETAIL_COLUMNS)
     if report:
+        # Decode once into the shared checkpoint folder: the count and the caller both
+        # read the saved rows instead of decoding every response again.
+        out = out.checkpoint(eager=True)
         requested = (
             len(set(tickers)) if tickers is not None
             else read_landed(spark, landing, "detail_responses").select("request_ticker").distinct().count()
