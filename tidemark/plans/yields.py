@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_literal, strict_date
@@ -134,18 +134,24 @@ def load_treasury_yields(spark: SparkSession, landing: str, warehouse: Warehouse
     the yield of the greatest record id wins, so a later NULL never erases a yield.
     """
     wh = warehouse or Warehouse.fresh(spark, "yields")
-    known = broadcast_if_small(known_curves(spark, landing))
+    known = broadcast_if_small(known_curves(spark, landing).withColumn("_known", F.lit(True)))
     records = read_landed(spark, landing, "yield_records")
-    unknown = unknown_keys(records.select("record_id", "curve_id"), known, "curve_id").count()
-    if unknown:
-        log.warning("yield load: %d records of unknown curves not loaded", unknown)
-    long = unpivot_records(records.join(known, "curve_id", "left_semi"))
+    # Records of unknown curves are counted in the pass that loads the others.
+    observation = Observation("yield_load")
+    checked = records.join(known, "curve_id", "left").observe(
+        observation, F.count_if(F.col("_known").isNull()).alias("unknown")
+    )
+    long = unpivot_records(checked.filter(F.col("_known")).drop("_known"))
     candidates = long.select(
         F.col("curve_id").cast("int").alias("curve_id"), "date", "maturity",
         F.col("yield").cast("float").alias("yield"), "record_id",
     )
     # The versioned merge picks the greatest record id per key among stored and new rows.
-    return wh.merge(TREASURY_YIELDS, candidates, version="record_id")
+    table = wh.merge(TREASURY_YIELDS, candidates, version="record_id")
+    unknown = observation.get["unknown"]
+    if unknown:
+        log.warning("yield load: %d records of unknown curves not loaded", unknown)
+    return table
 
 
 def load_curve_metadata(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
