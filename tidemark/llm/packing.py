@@ -7,6 +7,7 @@ is shuffled and memory is bounded by the block.
 """
 
 import re
+from array import array
 from base64 import b64decode
 from collections import defaultdict
 from collections.abc import Iterator
@@ -46,7 +47,7 @@ class WordEncoder(dict):
         self.end = max(merges.values()) + 1
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = found = self.library.encode_to_numpy(" " + word).astype("<i4").tobytes()
+        self[word] = found = array("i", self.library.encode_ordinary(" " + word)).tobytes()
         return found
 
     def encode(self, text: str) -> np.ndarray:
