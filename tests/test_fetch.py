@@ -27,7 +27,7 @@ def made_up_fetch_function():
 
 def expected(ticker):
     if ticker.startswith("X"):
-        return ("error", 3, f"ConnectionError: refused {ticker}")
+        return ("failed", 3, f"ConnectionError: refused {ticker}")
     if ticker.startswith("F"):
         return ("ok", 2, None)
     return ("ok", 1, None)

@@ -13,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -38,9 +41,11 @@ def strict_date(text: str | Column) -> Column:
 
 def observation_value(text: str | Column) -> Column:
     """An observation's text as a double: exactly ``.`` means no observation (NULL);
-    any other text must be a number."""
+    any other text must be a decimal number, so NaN, Infinity and 1.5d raise."""
     t = _col(text)
-    return F.when(t == F.lit("."), F.lit(None).cast("double")).otherwise(t.cast("double"))
+    wrong = F.raise_error(F.concat(F.lit("not a number: "), t)).cast("double")
+    number = F.when(t.rlike(_NUMBER), t.cast("double")).otherwise(wrong)
+    return F.when(t.isNull() | (t == F.lit(".")), F.lit(None).cast("double")).otherwise(number)
 
 
 def round_to_long(value: str | Column) -> Column:
@@ -63,13 +68,16 @@ def snapshot_label(ticker: str | Column, statement: str | Column, day: str | Col
 
 def is_json_object(text: str | Column) -> Column:
     """True when the text is a JSON object (not an array, scalar, plain text or NULL)."""
-    t = _col(text)
-    return F.coalesce(F.try_parse_json(t).isNotNull() & F.json_object_keys(t).isNotNull(), F.lit(False))
+    return parses_as_json(text) & F.json_object_keys(_col(text)).isNotNull()
 
 
 def parses_as_json(text: str | Column) -> Column:
-    """True when the text is any valid JSON document."""
-    return F.coalesce(F.try_parse_json(_col(text)).isNotNull(), F.lit(False))
+    """True when the text is one valid JSON document, of any length; a repeated key is allowed.
+
+    Such a text makes an array of length 1 when put in brackets.
+    """
+    in_brackets = F.concat(F.lit("["), _col(text), F.lit("]"))
+    return F.coalesce(F.json_array_length(in_brackets) == 1, F.lit(False))
 
 
 def http_ok(status: str | Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_json_object
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.merge import first_per_key, latest_per_key
 from tidemark.plans.classification import LOAD_CROSSWALK_SQL, load_crosswalk
 from tidemark.schemas import COMPANY_COLUMNS, COMPANY_DETAILS, SIC_TO_NAICS
@@ -184,7 +183,7 @@ def src_ticker_details_batch(
     ok = _stock_details(spark, landing)
     if tickers is not None:
         wanted = spark.createDataFrame([(t,) for t in dict.fromkeys(tickers)], "request_ticker string")
-        ok = ok.join(broadcast_if_small(wanted), "request_ticker", "left_semi")
+        ok = ok.join(wanted, "request_ticker", "left_semi")
     latest = latest_per_key(ok.select("request_ticker", "response_id", "body"), ["request_ticker"], ["response_id"])
     out = decode_details(latest).select("request_ticker", *DETAIL_COLUMNS)
     if report:
@@ -202,16 +201,20 @@ def src_ticker_details_batch(
 # --- loads ----------------------------------------------------------------------------
 
 
-def load_company_details(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Upsert ``company_details`` from the details responses.
+def load_company_details(
+    spark: SparkSession, landing: str, warehouse: Warehouse | None = None, tickers: list[str] | None = None
+) -> DataFrame:
+    """Upsert ``company_details`` from the details responses, or from those of the requested ``tickers`` only.
 
     Failed and non-stock responses are skipped; per requested symbol the latest
     successful response wins and replaces the stored row, NULLs included; stored
     companies absent from the batch are kept.
     """
     wh = warehouse or Warehouse.fresh(spark, "companies")
-    winners = latest_per_key(project_company(spark, landing), ["ticker"], ["seq"])
-    wh.merge(COMPANY_DETAILS, winners)
+    companies = project_company(spark, landing)
+    if tickers is not None:
+        companies = companies.filter(F.col("ticker").isin(tickers))
+    wh.merge(COMPANY_DETAILS, latest_per_key(companies, ["ticker"], ["seq"]))
     return wh.read(COMPANY_DETAILS)
 
 
@@ -243,7 +246,7 @@ def _industry_join(companies: DataFrame, crosswalk: DataFrame) -> DataFrame:
         F.col("sic_code").alias("mapped_sic_code"), "sic_description", "naics_code", "naics_description"
     )
     joined = companies.join(
-        broadcast_if_small(x), companies["sic_code"] == x["mapped_sic_code"], "left"
+        x, companies["sic_code"] == x["mapped_sic_code"], "left"
     )
     return joined.select(*COMPANY_COLUMNS, "naics_code", "naics_description", "mapped_sic_code", "sic_description")
 
@@ -278,9 +281,16 @@ def company_industry(
 
     No match gives an empty result, or ``LookupError`` with ``required``.
     """
-    wh = _built(spark, landing, warehouse)
-    companies = wh.read(COMPANY_DETAILS).filter(F.upper("ticker") == F.upper(F.lit(ticker)))
-    out = _industry_join(companies, wh.read(SIC_TO_NAICS))
+    if warehouse is None:
+        # The symbol's own responses decide its row, so no company table is built for one lookup.
+        warehouse = Warehouse.fresh(spark, "companies")
+        load_crosswalk(spark, landing, warehouse)
+        companies = COMPANY_DETAILS.conform(latest_per_key(project_company(spark, landing), ["ticker"], ["seq"]))
+        companies = companies.select(*COMPANY_COLUMNS)
+    else:
+        companies = warehouse.read(COMPANY_DETAILS)
+    companies = companies.filter(F.upper("ticker") == F.upper(F.lit(ticker)))
+    out = _industry_join(companies, warehouse.read(SIC_TO_NAICS))
     if required and out.isEmpty():
         raise LookupError(f"no company {ticker!r}")
     return out
@@ -336,17 +346,16 @@ def clean_company_duplicates(
     """Audit repeated symbols, back the table up as CSV, keep the first loaded row per
     symbol and replace the table with the cleaned rows.
 
-    The cleaned rows are staged before the table is replaced, and the table keeps its
-    key, so later upserts still apply by symbol.
+    The duplicate report (symbol, count) is stored whole among the warehouse's reports. The
+    table keeps its key, so later upserts still apply by symbol.
     """
     wh = warehouse
     if wh is None:
         wh = Warehouse.fresh(spark, "companies")
         _load_without_key(spark, landing, wh)
     stored = wh.scan(COMPANY_DETAILS)
-    report = find_duplicates_in(stored)
-    dupes = report.count()
-    log.info("company duplicates: %d symbols; flag %s", dupes, dupes > 0)
+    report = wh.report("company_duplicates", find_duplicates_in(stored))
+    log.info("company duplicates present: %s", has_duplicates(report))
     write_csv_table(stored.select(*COMPANY_COLUMNS), backup or new_folder(spark, "company-backup"))
     cleaned = first_per_key(stored, ["ticker"], ["seq"])
     return wh.replace(COMPANY_DETAILS, cleaned)

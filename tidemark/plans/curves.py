@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_literal, observation_value, strict_date
 from tidemark.operators.merge import latest_per_key
-from tidemark.schemas import ALL_SERIES, CURVE_SERIES, TREASURY_CURVES
+from tidemark.schemas import ALL_SERIES, CURVE_CELLS, CURVE_SERIES, TREASURY_CURVES
 from tidemark.sources.landing import read_landed
 from tidemark.warehouse import Warehouse
 
@@ -156,7 +156,27 @@ def load_treasury_curves(spark: SparkSession, landing: str, warehouse: Warehouse
     the load upserts by date and a NULL overwrites a stored value.
     """
     wh = warehouse or Warehouse.fresh(spark, "curves")
-    return wh.merge(TREASURY_CURVES, curve_rows(_observations(spark, landing)))
+    observations = _observations(spark, landing)
+    if warehouse is not None:
+        wh.merge(CURVE_CELLS, curve_cells(observations))
+    return wh.merge(TREASURY_CURVES, curve_rows(observations))
+
+
+def curve_cells(observations: DataFrame) -> DataFrame:
+    """One cell per loaded date and curve series, from which streamed loads rebuild the wide rows.
+
+    A series without an observation on a loaded date has a NULL cell that any later
+    observation replaces.
+    """
+    latest = latest_observations(observations.filter(F.col("series_id").isin(CURVE_SERIES))).select(
+        "series_id", strict_date("date").alias("date"), "obs_id", observation_value("value").cast("float").alias("value")
+    )
+    every = latest.select("date").distinct().select(
+        F.explode(F.array(*map(F.lit, CURVE_SERIES))).alias("series_id"), "date"
+    )
+    return every.join(latest, ["series_id", "date"], "left").select(
+        "series_id", "date", F.coalesce("obs_id", F.lit(-1).cast("bigint")).alias("obs_id"), "value"
+    )
 
 
 # --- curve queries ------------------------------------------------------------------
@@ -164,8 +184,7 @@ def load_treasury_curves(spark: SparkSession, landing: str, warehouse: Warehouse
 
 def _curves(spark: SparkSession, landing: str, warehouse: Warehouse | None) -> DataFrame:
     if warehouse is None:
-        warehouse = Warehouse.fresh(spark, "curves")
-        load_treasury_curves(spark, landing, warehouse)
+        return TREASURY_CURVES.conform(curve_rows(_observations(spark, landing))).select(*TREASURY_CURVES.columns)
     return warehouse.read(TREASURY_CURVES)
 
 

@@ -26,7 +26,6 @@ from tidemark.functions.columns import (
     round_to_long,
     utc_midnight,
 )
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.merge import latest_per_key
 from tidemark.schemas import PRICE_DATA
 from tidemark.sources.landing import read_landed
@@ -197,16 +196,13 @@ def load_price_history(
     return table
 
 
-def _prices(spark: SparkSession, landing: str, warehouse: Warehouse | None) -> Warehouse:
+def _symbol_rows(spark: SparkSession, landing: str, ticker: str, warehouse: Warehouse | None) -> DataFrame:
+    """The symbol's rows of ``price_data``; without a warehouse, what a load of its own landed batches gives."""
+    of_symbol = F.upper("ticker") == F.upper(F.lit(ticker))
     if warehouse is not None:
-        return warehouse
-    wh = Warehouse.fresh(spark, "prices")
-    load_price_history(spark, landing, wh, report=False)
-    return wh
-
-
-def _symbol_rows(wh: Warehouse, ticker: str) -> DataFrame:
-    return wh.scan(PRICE_DATA).filter(F.col("ticker_key") == F.upper(F.lit(ticker)))
+        return warehouse.scan(PRICE_DATA).filter(F.col("ticker_key") == F.upper(F.lit(ticker)))
+    bars = PRICE_DATA.conform(price_candidates(read_landed(spark, landing, "bar_batches").filter(of_symbol)))
+    return latest_per_key(bars, PRICE_DATA.keys, ["batch_id"])
 
 
 def _public(df: DataFrame, required: bool, what: str) -> DataFrame:
@@ -224,8 +220,7 @@ def price_history(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Every stored bar of a symbol, matched ignoring case, in no set order."""
-    wh = _prices(spark, landing, warehouse)
-    return _public(_symbol_rows(wh, ticker), required, repr(ticker))
+    return _public(_symbol_rows(spark, landing, ticker, warehouse), required, repr(ticker))
 
 
 def _month(day: dt.date) -> int:
@@ -249,8 +244,7 @@ def price_history_range(
     ``date <= end 00:00``, so a bar stamped 05:00 on the end day is left out unless
     ``whole_end_day``. Bounds also prune whole month partitions.
     """
-    wh = _prices(spark, landing, warehouse)
-    rows = _symbol_rows(wh, ticker)
+    rows = _symbol_rows(spark, landing, ticker, warehouse)
     if start_date:
         start = dt.date.fromisoformat(start_date)
         rows = rows.filter((F.col("month") >= _month(start)) & (F.col("date") >= utc_midnight(start)))
@@ -305,7 +299,7 @@ def listed_symbols(spark: SparkSession, landing: str) -> DataFrame:
     """Distinct symbols of the ok pages of each market's latest listing run."""
     pages = read_landed(spark, landing, "symbol_pages")
     latest = pages.groupBy("market").agg(F.max("run_id").alias("run_id"))
-    ok = pages.filter(F.col("status") == "ok").join(broadcast_if_small(latest), ["market", "run_id"], "left_semi")
+    ok = pages.filter(F.col("status") == "ok").join(latest, ["market", "run_id"], "left_semi")
     records = decode_symbol_pages(ok)
     return records.select("ticker").filter(F.col("ticker").isNotNull()).distinct()
 
@@ -329,5 +323,5 @@ def pending_symbols(
     done = read_landed(spark, landing, "bar_batches").filter(
         (F.col("window_start") == ws) & (F.col("window_end") == we)
         & ((F.col("status") == "ok") | (F.col("attempts") >= 3))
-    ).select("ticker", "window_start", "window_end")
+    ).select("ticker", "window_start", "window_end").distinct()
     return requests.join(done, ["ticker", "window_start", "window_end"], "left_anti")

@@ -162,8 +162,7 @@ def add_index(spark: SparkSession, landing: str, warehouse: Warehouse | None = N
     accepted = decided.filter("accepted").select(
         F.col("indice").alias("ticker"), "name", "market", "locale", "active", "source_feed"
     )
-    rejected = decided.filter(~F.col("accepted")).select("post_id", "indice").orderBy("post_id").limit(20).collect()
-    for r in rejected:
-        log.error("index post %d rejected: symbol %r already exists", r.post_id, r.indice)
+    reason = F.format_string("symbol '%s' already exists", "indice").alias("error")
+    warehouse.report("rejected_index_posts", decided.filter(~F.col("accepted")).select("post_id", "indice", reason))
     warehouse.append(TICKERS, accepted)
     return decided.select("post_id", "indice", "accepted")

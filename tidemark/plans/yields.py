@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_literal, strict_date
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.merge import first_per_key, latest_per_key
 from tidemark.operators.quality import missing_required, unknown_keys
 from tidemark.schemas import CURVES, TREASURY_YIELDS, YIELD_COLUMNS, YIELD_LABELS
@@ -114,7 +113,7 @@ def unpivot_yields(spark: SparkSession, landing: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, landing: str) -> DataFrame:
     """Yield records whose curve is not a known curve (record id, curve id, date text)."""
     records = read_landed(spark, landing, "yield_records").select("record_id", "curve_id", "date")
-    unknown = unknown_keys(records, broadcast_if_small(known_curves(spark, landing)), "curve_id")
+    unknown = unknown_keys(records, known_curves(spark, landing), "curve_id")
     return unknown.select("record_id", "curve_id", "date")
 
 
@@ -130,27 +129,29 @@ def check_required(spark: SparkSession, landing: str) -> DataFrame:
 def load_treasury_yields(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Unpivot yield records, check their curves, and upsert ``treasury_yields``.
 
-    Records of unknown curves are reported and not loaded; per (curve, date, maturity)
+    Records of unknown curves or without a date are reported and not loaded; per (curve, date, maturity)
     the yield of the greatest record id wins, so a later NULL never erases a yield.
     """
     wh = warehouse or Warehouse.fresh(spark, "yields")
-    known = broadcast_if_small(known_curves(spark, landing).withColumn("_known", F.lit(True)))
+    known = known_curves(spark, landing).withColumn("_known", F.lit(True))
     records = read_landed(spark, landing, "yield_records")
     # Records of unknown curves are counted in the pass that loads the others.
     observation = Observation("yield_load")
     checked = records.join(known, "curve_id", "left").observe(
-        observation, F.count_if(F.col("_known").isNull()).alias("unknown")
+        observation,
+        F.count_if(F.col("_known").isNull()).alias("unknown"),
+        F.count_if(F.col("date").isNull()).alias("undated"),
     )
-    long = unpivot_records(checked.filter(F.col("_known")).drop("_known"))
+    long = unpivot_records(checked.filter(F.col("_known") & F.col("date").isNotNull()).drop("_known"))
     candidates = long.select(
         F.col("curve_id").cast("int").alias("curve_id"), "date", "maturity",
         F.col("yield").cast("float").alias("yield"), "record_id",
     )
     # The versioned merge picks the greatest record id per key among stored and new rows.
     table = wh.merge(TREASURY_YIELDS, candidates, version="record_id")
-    unknown = observation.get["unknown"]
-    if unknown:
-        log.warning("yield load: %d records of unknown curves not loaded", unknown)
+    counts = observation.get
+    if counts["unknown"] or counts["undated"]:
+        log.warning("yield load: %(unknown)d records of unknown curves, %(undated)d without a date not loaded", counts)
     return table
 
 
@@ -164,9 +165,7 @@ def load_curve_metadata(spark: SparkSession, landing: str, warehouse: Warehouse
     wh = warehouse or Warehouse.fresh(spark, "curve-metadata")
     loads = read_landed(spark, landing, "curve_catalog")
     rejected = missing_required(loads, "curve_catalog", "load_id", CURVES.required)
-    sample = rejected.limit(20).collect()
-    if sample:
-        log.warning("curve loads rejected (missing column): %s", [(r.row_id, r.column_name) for r in sample])
+    wh.report("rejected_curve_loads", rejected)
     accepted = loads.filter(
         F.col("curve_id").isNotNull() & F.col("name").isNotNull() & F.col("currency").isNotNull()
     )

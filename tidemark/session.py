@@ -51,8 +51,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job created itself earlier in the same run."""
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists."""
     fs, hpath = _fs_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    if not fs.createNewFile(hpath):
+        raise FileExistsError(path)

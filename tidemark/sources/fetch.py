@@ -49,7 +49,7 @@ def _attempt_all(
             error = f"{type(exc).__name__}: {exc}"
             if attempt < max_attempts and retry_wait > 0:
                 time.sleep(retry_wait)
-    return "error", max_attempts, error, None
+    return "failed", max_attempts, error, None
 
 
 def fetch_responses(

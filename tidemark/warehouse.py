@@ -1,16 +1,18 @@
 """A folder of keyed Parquet tables, written safely.
 
-Spark cannot overwrite a path it is reading from: the old files are deleted before the
-new ones exist. So a rewrite of a whole existing table is staged: the new rows are
-first written to a staging folder, and only then copied over the table. A rewrite of
-some partitions uses dynamic partition overwrite, whose commit protocol stages the new
-files itself and swaps partitions in only when the job succeeds. Either way a failed
-job leaves the old table intact. Partitioned tables are rewritten partition by partition: a merge reads,
-merges and overwrites only the partitions its batch touches.
+Each table is a folder of versions. A rewrite of a whole table writes a new version once and then
+adds an empty marker file that names it; the newest marker names the version that is read. So a
+failed job leaves the old rows in place, and a job may read the table that it rewrites. Older versions
+are not removed: jobs that started earlier may still read them.
+
+A rewrite of some partitions uses dynamic partition overwrite within the live version. Its commit protocol
+stages the new files itself and swaps partitions in when the job succeeds. A merge reads and overwrites only the
+partitions its batch touches.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -19,14 +21,17 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.merge import insert_ignore, upsert, upsert_if_newer
 from tidemark.schemas import TABLES, TableSpec
-from tidemark.session import new_folder, path_exists, remove_own_folder
+from tidemark.session import create_file, list_names, new_folder
+
+log = logging.getLogger(__name__)
 
 # Table files are zstd-compressed: smaller than the default snappy at similar speed.
 _CODEC = "zstd"
 
-# Above this many touched partitions a merge rewrites every partition instead of
-# listing them in a filter.
-_MAX_LISTED_PARTITIONS = 5000
+# Aimed at for each task that writes a table of many small partitions.
+_TASK_BYTES = 128 << 20
+
+_MARKER = "_live."
 
 
 def _partition_key(columns: Sequence[str]):
@@ -49,11 +54,15 @@ class Warehouse:
 
     # --- reading ---------------------------------------------------------------
 
+    def _markers(self, name: str) -> list[str]:
+        return [x for x in list_names(self.spark, f"{self.root}/{name}") if x.startswith(_MARKER)]
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder of the table's live version."""
+        return f"{self.root}/{name}/{max(self._markers(name)).split('.')[2]}"
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        return bool(self._markers(name))
 
     def scan(self, spec: TableSpec | str) -> DataFrame:
         """All stored columns, hidden ones included; an absent table reads as empty."""
@@ -70,12 +79,22 @@ class Warehouse:
 
     # --- writing ---------------------------------------------------------------
 
-    def _stage(self, spec: TableSpec, rows: DataFrame) -> str:
-        stage = f"{self.root}/_staging/{spec.name}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").option("compression", _CODEC).parquet(stage)
-        return stage
-
-    def _write(self, spec: TableSpec, rows: DataFrame, only_touched: bool) -> None:
+    def _new_version(self, name: str, write) -> None:
+        """Let ``write(folder)`` write a version, then make it the live one."""
+        version = f"rows-{uuid.uuid4().hex[:12]}"
+        write(f"{self.root}/{name}/{version}")
+        number = max((int(x.split(".")[1]) for x in self._markers(name)), default=0) + 1
+        create_file(self.spark, f"{self.root}/{name}/{_MARKER}{number:010d}.{version}")
+
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a report of a job as a table of its own, log its size and place, and return it."""
+        path = f"{self.root}/_reports/{name}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        log.info("%s: %d rows in %s", name, stored.count(), path)
+        return stored
+
+    def _write(self, spec: TableSpec, rows: DataFrame, path: str, only_touched: bool) -> None:
         layout = [*spec.partition_by, *spec.sort_by]
         if spec.partition_by and not spec.sort_by:
             layout = list(dict.fromkeys([*spec.partition_by, *spec.keys]))
@@ -85,9 +104,10 @@ class Warehouse:
             # several tasks, and clusters each file by the sort key for row-group skipping.
             # Tasks are sized by bytes (adaptive execution), except for tables of many
             # small partitions: there a write's cost follows the number of files, so they
-            # are spread over the session's shuffle partitions.
+            # are spread over the session's shuffle partitions, or more for a large volume.
             if spec.spread_partitions:
-                tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                volume = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+                tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), min(volume // _TASK_BYTES, 100_000))
                 rows = rows.repartitionByRange(tasks, *layout)
             else:
                 rows = rows.repartitionByRange(*layout)
@@ -97,33 +117,21 @@ class Warehouse:
             writer = writer.partitionBy(*spec.partition_by).option(
                 "partitionOverwriteMode", "dynamic" if only_touched else "static"
             )
-        writer.parquet(self.path(spec.name))
-
-    def _publish(self, spec: TableSpec, stage: str, only_touched: bool) -> None:
-        self._write(spec, self.spark.read.schema(spec.stored_schema).parquet(stage), only_touched)
-        remove_own_folder(self.spark, stage)
+        writer.parquet(path)
 
-    def _store(self, spec: TableSpec, rows: DataFrame, only_touched: bool, fresh: bool) -> None:
-        """Write ``rows`` as the table (or its touched partitions).
-
-        A table that does not exist yet is written directly: nothing reads its path,
-        and Spark's commit protocol publishes the files only if the job succeeds. A
-        rewrite of some partitions goes through dynamic partition overwrite. A rewrite
-        of the whole table (which reads the table) is staged first.
-        """
-        if fresh:
-            self._write(spec, rows, only_touched=False)
-        elif only_touched:
+    def _store(self, spec: TableSpec, rows: DataFrame, only_touched: bool) -> None:
+        """Write ``rows`` as a new version of the table, or over its touched partitions."""
+        if only_touched:
             # Dynamic partition overwrite stages the new files itself and swaps the
             # touched partitions in only at job commit, after every task has read its
             # input, so a merge may read the partitions it replaces.
-            self._write(spec, rows, only_touched=True)
+            self._write(spec, rows, self.path(spec.name), only_touched=True)
         else:
-            self._publish(spec, self._stage(spec, rows), only_touched)
+            self._new_version(spec.name, lambda path: self._write(spec, rows, path, only_touched=False))
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Make the table hold exactly ``rows`` (staged first if the table exists)."""
-        self._store(spec, spec.conform(rows), only_touched=False, fresh=not self.exists(spec.name))
+        """Make the table hold exactly ``rows``."""
+        self._store(spec, spec.conform(rows), only_touched=False)
         return self.read(spec)
 
     def drop(self, spec: TableSpec) -> None:
@@ -141,11 +149,7 @@ class Warehouse:
         if not spec.partition_by:
             return stored, False
         key = _partition_key(spec.partition_by)
-        values = [
-            r[0] for r in batch.select(key.alias("_part")).distinct().limit(_MAX_LISTED_PARTITIONS + 1).collect()
-        ]
-        if len(values) > _MAX_LISTED_PARTITIONS:
-            return stored, False
+        values = [r[0] for r in batch.select(key.alias("_part")).distinct().collect()]
         if not values:
             return stored.limit(0), True
         return stored.filter(key.isin(values)), True
@@ -179,15 +183,17 @@ class Warehouse:
             merged = insert_ignore(stored, batch, keys)
         else:
             raise ValueError(f"unknown merge {how!r}")
-        self._store(spec, merged, only_touched, fresh)
+        self._store(spec, merged, only_touched)
         return self.read(spec)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Add rows without looking at keys (the caller has checked them).
 
-        Appending never deletes stored files, so it needs no staging: Spark's commit
-        protocol publishes the new files only when the write job succeeds.
+        Appending never deletes stored files: Spark's commit protocol publishes the new
+        files only when the write job succeeds.
         """
+        if not self.exists(spec.name):
+            return self.replace(spec, rows)
         writer = spec.conform(rows).write.mode("append").option("compression", _CODEC)
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
