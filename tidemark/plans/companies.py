@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_json_object
@@ -17,6 +17,7 @@ from tidemark.operators.merge import first_per_key, latest_per_key
 from tidemark.plans.classification import LOAD_CROSSWALK_SQL, load_crosswalk
 from tidemark.schemas import COMPANY_COLUMNS, COMPANY_DETAILS, SIC_TO_NAICS
 from tidemark.sources.files import write_csv_table, read_csv_table
+from tidemark.plans.tickers import symbol_records
 from tidemark.sources.landing import read_landed
 from tidemark.sources.payloads import (
     COMPANY_SOURCE_FIELDS,
@@ -218,6 +219,30 @@ def load_company_details(
     return wh.read(COMPANY_DETAILS)
 
 
+def load_batch_ticker_details(
+    spark: SparkSession, landing: str, tickers: list[str] | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Upsert the latest details of the listed symbols into ``company_details``.
+
+    Without ``tickers``, the list is every symbol of the latest stocks listing run. Symbols without
+    a successful response are skipped; the numbers of listed and loaded symbols are logged.
+    """
+    wh = warehouse or Warehouse.fresh(spark, "companies")
+    if tickers is None:
+        pages = read_landed(spark, landing, "symbol_pages").filter(F.col("market") == "stocks")
+        latest = pages.agg(F.max("run_id").alias("run_id"))  # one row
+        records = symbol_records(spark, landing).filter(F.col("page_market") == "stocks")
+        listed = records.join(F.broadcast(latest), "run_id", "left_semi").select("ticker").distinct()
+    else:
+        listed = spark.createDataFrame([(t,) for t in dict.fromkeys(tickers)], "ticker string")
+    companies = project_company(spark, landing).join(listed, "ticker", "left_semi")
+    loaded = Observation("details_load")
+    winners = latest_per_key(companies, ["ticker"], ["seq"]).observe(loaded, F.count("*").alias("symbols"))
+    table = wh.merge(COMPANY_DETAILS, winners)
+    log.info("details load: %d symbols listed, %d successful", listed.count(), loaded.get["symbols"])
+    return table
+
+
 def load_ticker_details(
     spark: SparkSession,
     landing: str,
@@ -296,6 +321,25 @@ def company_industry(
     return out
 
 
+def company_details_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Every version of each company's details with its period of validity.
+
+    Successive accepted responses that agree in all columns are one version, valid from the
+    fetch of the first until the next version; the newest has a NULL ``valid_to``.
+    """
+    details = decode_details(_stock_details(spark, landing), COMPANY_SOURCE_FIELDS, also=("fetched_at",))
+    rows = details.select("response_id", "fetched_at", *company_columns(details))
+    values = [c for c in COMPANY_COLUMNS if c != "ticker"]
+    in_order = Window.partitionBy("ticker").orderBy("response_id")
+    state = F.struct(*values)
+    first = F.row_number().over(in_order) == 1
+    versions = rows.withColumn("_new", first | ~state.eqNullSafe(F.lag(state).over(in_order))).filter("_new")
+    return versions.select(
+        "ticker", F.row_number().over(in_order).cast("bigint").alias("version"), F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"), *values,
+    )
+
+
 def list_tickers(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Distinct symbols of ``company_details`` (not of ``tickers``), case kept."""
     wh = warehouse

@@ -8,6 +8,8 @@ constant-maturity series. Curve queries read that table.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -149,17 +151,24 @@ def curve_rows(observations: DataFrame) -> DataFrame:
     return _wide(latest, CURVE_SERIES, "float")
 
 
-def load_treasury_curves(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the eight curve series into ``treasury_curves``, one row per date.
+def load_treasury_curves(
+    spark: SparkSession, landing: str, warehouse: Warehouse | None = None, table_name: str = TREASURY_CURVES.name
+) -> DataFrame:
+    """Load the eight curve series into ``treasury_curves`` or another named table, one row per date.
 
     A date with a winning observation in any series gets a row (all-NULL rows stay);
     the load upserts by date and a NULL overwrites a stored value.
     """
     wh = warehouse or Warehouse.fresh(spark, "curves")
     observations = _observations(spark, landing)
-    if warehouse is not None:
+    if warehouse is not None and table_name == TREASURY_CURVES.name:
         wh.merge(CURVE_CELLS, curve_cells(observations))
-    return wh.merge(TREASURY_CURVES, curve_rows(observations))
+    return wh.merge(replace(TREASURY_CURVES, name=table_name), curve_rows(observations))
+
+
+def load_named_treasury_curves(spark: SparkSession, landing: str, table_name: str = "treasury_curves_copy") -> DataFrame:
+    """The same load into a table of the caller's choice; ``treasury_curves`` is left as it is."""
+    return load_treasury_curves(spark, landing, table_name=table_name)
 
 
 def curve_cells(observations: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (
@@ -27,7 +27,7 @@ from tidemark.functions.columns import (
     utc_midnight,
 )
 from tidemark.operators.merge import latest_per_key
-from tidemark.schemas import PRICE_DATA
+from tidemark.schemas import PRICE_DATA, PRICE_REQUESTS
 from tidemark.sources.landing import read_landed
 from tidemark.sources.payloads import bar_rows, decode_symbol_pages
 from tidemark.warehouse import Warehouse
@@ -304,6 +304,50 @@ def listed_symbols(spark: SparkSession, landing: str) -> DataFrame:
     return records.select("ticker").filter(F.col("ticker").isNotNull()).distinct()
 
 
+def price_requests_run(
+    spark: SparkSession, landing: str, run_id: int | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the planned price requests of a run, or of all runs, in ``price_requests``.
+
+    ``processed`` is true if a landed batch has exactly the symbol and window and either
+    succeeded or used all 3 attempts.
+    """
+    wh = warehouse or Warehouse.fresh(spark, "requests")
+    planned = read_landed(spark, landing, "price_requests")
+    if run_id is not None:
+        planned = planned.filter(F.col("run_id") == run_id)
+    request = ["ticker", "window_start", "window_end"]
+    planned = planned.groupBy("run_id", *request).agg(F.min("planned_at").alias("planned_at"))
+    done = read_landed(spark, landing, "bar_batches").filter((F.col("status") == "ok") | (F.col("attempts") >= 3))
+    done = done.select(*request).distinct().withColumn("processed", F.lit(True))
+    marked = planned.join(done, request, "left").withColumn("processed", F.coalesce("processed", F.lit(False)))
+    return wh.merge(PRICE_REQUESTS, marked)
+
+
+def stored_prices(spark: SparkSession, landing: str) -> DataFrame:
+    """The rows of ``price_data`` after a load of all landed batches, without writing the table."""
+    bars = PRICE_DATA.conform(price_candidates(read_landed(spark, landing, "bar_batches")))
+    return latest_per_key(bars, PRICE_DATA.keys, ["batch_id"])
+
+
+def price_coverage_gaps(spark: SparkSession, landing: str) -> DataFrame:
+    """Runs of trading days without a bar of a symbol between its first and last bar.
+
+    A trading day is one on which any symbol has a bar.
+    """
+    bars = price_candidates(read_landed(spark, landing, "bar_batches"))
+    days = bars.select("ticker", F.to_date("date").alias("day")).distinct()
+    # One row per trading day, some hundreds a year, so one task can number them.
+    calendar = days.select("day").distinct().withColumn("number", F.row_number().over(Window.orderBy("day")))
+    before = F.lag("number").over(Window.partitionBy("ticker").orderBy("number"))
+    gaps = days.join(calendar, "day").withColumn("before", before).filter(F.col("number") - F.col("before") > 1)
+    first = calendar.select(F.col("day").alias("gap_start"), (F.col("number") - 1).alias("before"))
+    last = calendar.select(F.col("day").alias("gap_end"), (F.col("number") + 1).alias("number"))
+    return gaps.join(first, "before").join(last, "number").select(
+        "ticker", "gap_start", "gap_end", (F.col("number") - F.col("before") - 1).cast("bigint").alias("missing_days")
+    )
+
+
 def pending_symbols(
     spark: SparkSession,
     landing: str,

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import http_ok, is_json_object, london_date, parses_as_json, snapshot_label, strict_date
 from tidemark.operators.merge import latest_per_key
-from tidemark.schemas import STATEMENT_SNAPSHOTS, STATEMENTS
+from tidemark.schemas import FINANCIAL_REPORTS, STATEMENT_SNAPSHOTS, STATEMENTS
 from tidemark.sources.landing import read_landed
 from tidemark.warehouse import Warehouse
 
@@ -110,6 +110,49 @@ def snapshot_financial_statements(
     return merge_snapshots(wh, _docs(spark, landing))
 
 
+def load_financial_reports(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the figures of income, balance-sheet and cash-flow documents into ``financial_reports``.
+
+    Per symbol, statement, period and fiscal date the whole report of the latest document counts, of
+    repeats within it the first. Reports without a valid date, and figures that are no plain decimal
+    number, are stored as the report ``rejected_figures`` and not loaded.
+    """
+    wh = warehouse or Warehouse.fresh(spark, "reports")
+    docs = _docs(spark, landing).filter(
+        F.col("statement").isin("INCOME_STATEMENT", "BALANCE_SHEET", "CASH_FLOW")
+        & http_ok("http_status") & is_json_object("body")
+    )
+    fields = "annualReports array<map<string, string>>, quarterlyReports array<map<string, string>>"
+
+    def listed(name: str, period: str) -> Column:
+        reports = F.coalesce(F.col(f"_d.{name}"), F.array().cast("array<map<string, string>>"))
+        return F.transform(
+            reports, lambda r, i: F.struct(F.lit(period).alias("period"), (-i).alias("place"), r.alias("report"))
+        )
+
+    reports = docs.withColumn("_d", F.from_json("body", fields)).select(
+        "doc_id", "ticker", "statement", "fetched_at",
+        F.inline(F.concat(listed("annualReports", "annual"), listed("quarterlyReports", "quarterly"))),
+    )
+    text = F.col("report")["fiscalDateEnding"]
+    day = F.when(text.rlike(r"^\d{4}-\d\d-\d\d$"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
+    dated = reports.select(
+        "doc_id", "ticker", "statement", "fetched_at", "period", "place", day.alias("fiscal_date"),
+        F.col("report")["reportedCurrency"].alias("currency"), F.map_entries("report").alias("figures"),
+    )
+    keys = ["ticker", "statement", "period", "fiscal_date"]
+    latest = latest_per_key(dated.filter(F.col("fiscal_date").isNotNull()), keys, ["fetched_at", "doc_id", "place"])
+    figures = latest.select("doc_id", *keys, "currency", F.inline("figures").alias("item", "text")).filter(
+        ~F.col("item").isin("fiscalDateEnding", "reportedCurrency")
+    )
+    missing = F.col("text").isNull() | (F.col("text") == "None")
+    number = F.col("text").rlike(r"^-?\d+(\.\d+)?$")
+    undated = dated.filter(F.col("fiscal_date").isNull()).select("doc_id", F.lit("fiscalDateEnding").alias("item"))
+    wh.report("rejected_figures", undated.union(figures.filter(~missing & ~number).select("doc_id", "item")))
+    value = F.when(~missing, F.col("text").try_cast("double")).alias("value")
+    return wh.merge(FINANCIAL_REPORTS, figures.filter(missing | number).select(*keys, "item", "currency", value))
+
+
 def report_dates(spark: SparkSession, landing: str) -> DataFrame:
     """Every quarterly report date of each successful statement document, with its
     0-based position in the list; repeats kept; bad date text raises."""

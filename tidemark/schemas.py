@@ -21,6 +21,13 @@ BAR_STRUCT = (
 )
 
 LANDED = {
+    "price_requests": (
+        "request_id bigint, run_id bigint, ticker string, window_start date, window_end date, planned_at timestamp_ntz"
+    ),
+    "feed_requests": (
+        "request_id bigint, feed string, request_key string, params string, planned_at timestamp_ntz, "
+        "replies array<struct<error: string, body: string>>"
+    ),
     "bar_batches": (
         "batch_id bigint, ticker string, window_start date, window_end date, "
         "fetched_at timestamp_ntz, status string, attempts int, error string, "
@@ -255,6 +262,18 @@ CURVE_CELLS = TableSpec(
     partition_by=("year",),
 )
 
+PRICE_REQUESTS = TableSpec(
+    "price_requests",
+    "run_id bigint, ticker string, window_start date, window_end date, planned_at timestamp_ntz, processed boolean",
+    keys=("run_id", "ticker", "window_start", "window_end"),
+)
+
+FINANCIAL_REPORTS = TableSpec(
+    "financial_reports",
+    "ticker string, statement string, period string, fiscal_date date, item string, currency string, value double",
+    keys=("ticker", "statement", "period", "fiscal_date", "item"),
+)
+
 NAICS_CODES = TableSpec("naics_codes", "naics_code int, description string", keys=("naics_code",))
 SIC_CODES = TableSpec("sic_codes", "sic_code int, office string, industry string", keys=("sic_code",))
 SIC_TO_NAICS = TableSpec(

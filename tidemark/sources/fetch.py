@@ -38,15 +38,19 @@ def _utc_now():
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+class FetchError(Exception):
+    """A failed attempt whose text is recorded as it is, without the exception's name."""
+
+
 def _attempt_all(
     fetch: Callable[[dict[str, Any]], str], request: dict[str, Any], max_attempts: int, retry_wait: float
 ) -> tuple[str, int, str | None, str | None]:
     error = None
     for attempt in range(1, max_attempts + 1):
         try:
-            return "ok", attempt, None, fetch(request)
+            return "ok", attempt, error, fetch({**request, "attempt": attempt})
         except Exception as exc:  # any failure of the caller's fetch is one failed attempt
-            error = f"{type(exc).__name__}: {exc}"
+            error = str(exc) if isinstance(exc, FetchError) else f"{type(exc).__name__}: {exc}"
             if attempt < max_attempts and retry_wait > 0:
                 time.sleep(retry_wait)
     return "failed", max_attempts, error, None
@@ -61,11 +65,11 @@ def fetch_responses(
     tasks: int | None = None,
 ) -> DataFrame:
     """One response row per request: the request's columns plus ``status`` ('ok' or
-    'error'), ``attempts``, ``error`` (the last failure), ``body`` and ``fetched_at``
+    'failed'), ``attempts``, ``error`` (the last failure, kept after a later success), ``body`` and ``fetched_at``
     (UTC).
 
-    ``fetch(request)`` gets the request row as a dict and returns the response body as
-    text; raising is a failed attempt, retried after ``retry_wait`` seconds up to
+    ``fetch(request)`` gets the request row as a dict, with the number of the ``attempt`` (from 1), and
+    returns the response body as text; raising is a failed attempt, retried after ``retry_wait`` seconds up to
     ``max_attempts`` attempts. ``tasks`` repartitions the requests first, which sets how
     many fetch at once. The plan is lazy and calls ``fetch`` every time it runs: land
     it with ``land_responses`` before reading it more than once.

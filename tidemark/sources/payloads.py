@@ -33,18 +33,21 @@ def successful_details(responses: DataFrame) -> Column:
     return (F.col("status") == "ok") & is_json_object("body")
 
 
-def decode_details(responses: DataFrame, fields: list[str] | None = None) -> DataFrame:
+def decode_details(
+    responses: DataFrame, fields: list[str] | None = None, also: tuple[str, ...] = ()
+) -> DataFrame:
     """``response_id``, ``request_ticker`` plus the details fields by name; absent
     fields are NULL.
 
     Values stay as landed: market_cap a double, sic_code and list_date text. Passing
-    ``fields`` parses only those, which keeps wide bodies cheap to decode.
+    ``fields`` parses only those, which keeps wide bodies cheap to decode. ``also`` names
+    columns of the responses to keep.
     """
     wanted = fields or DETAIL_COLUMNS
     ddl = ", ".join(f for f in DETAIL_FIELDS.split(", ") if f.split(" ")[0] in wanted)
-    parsed = responses.select("response_id", "request_ticker", F.from_json("body", ddl).alias("_d"))
+    parsed = responses.select("response_id", "request_ticker", *also, F.from_json("body", ddl).alias("_d"))
     return parsed.select(
-        "response_id", "request_ticker", *[F.col(f"_d.{c}").alias(c) for c in wanted]
+        "response_id", "request_ticker", *also, *[F.col(f"_d.{c}").alias(c) for c in wanted]
     )
 
 
