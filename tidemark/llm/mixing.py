@@ -10,11 +10,15 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from tidemark.llm.storage import written
 
 
-@F.pandas_udf("struct<least: bigint, below: array<double>>")
+COUNTS = StructType([StructField("least", LongType()), StructField("below", ArrayType(DoubleType()))])
+
+
+@F.pandas_udf(COUNTS)
 def poisson_table(rate: pd.Series) -> pd.DataFrame:
     """For each mean, P(count <= k) for k from `least` on; the tails left out hold under 1e-15."""
     rows = []
