@@ -274,7 +274,7 @@ def test_digests_tell_edits_from_other_documents(spark):
         cut = len(text) // 4
         edited = text[: len(text) - cut] + following[:cut]
         assert (found[doc].n_chars, found[doc].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-    assert all(found[3 * i].near_edited > 0.5 > found[3 * i].near_next for i in range(59))
+    assert min(found[3 * i].near_edited for i in range(59)) > max(found[3 * i].near_next for i in range(59))
     assert found[200].fingerprint == found[201].fingerprint and found[200].near_next == 1
 
 

@@ -217,8 +217,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents whose doc_id is the smallest of their group, with all columns.
 
-    Rows without a doc_id stay only if no row of their group has one.
+    Rows without a doc_id stay only if no row of a group of theirs has one. Rows that share an id stay or go together.
     """
-    found = near_duplicates(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = written(found.select(F.col("doc_id").alias("kept_id")).distinct(), "kept")
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    found = near_duplicates(documents)
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    # Fewer documents go than stay, so the ones that go are the smaller side of the join.
+    gone = found.groupBy(F.col("doc_id").alias("gone_id")).agg(F.max(first).alias("first")).where("not first").drop("first")
+    gone = written(gone, "gone")
+    return documents.join(gone, documents["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
