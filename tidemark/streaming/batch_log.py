@@ -1,0 +1,44 @@
+"""A log of the rows that a stream has taken in, for a later merge into a table."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tidemark.session import create_file, list_names
+
+_LOGGED, _FOLDED = "_logged.", "_folded."
+
+
+class BatchLog:
+    """Batches of a feed, each a Parquet folder below ``<root>/_incoming/<feed>``.
+
+    An empty marker file tells that a batch is complete, and another that it is in the table. Batches without
+    the first are what failed attempts left and are never read. Nothing is removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, feed: str):
+        self.spark = spark
+        self.folder = f"{root}/_incoming/{feed}"
+
+    def append(self, rows: DataFrame) -> None:
+        batch = f"rows-{uuid.uuid4().hex}"
+        rows.write.option("compression", "zstd").parquet(f"{self.folder}/{batch}")
+        create_file(self.spark, f"{self.folder}/{_LOGGED}{batch}")
+
+    def open_batches(self) -> list[str]:
+        """The complete batches that are not marked as folded."""
+        names = list_names(self.spark, self.folder)
+        folded = {x.removeprefix(_FOLDED) for x in names if x.startswith(_FOLDED)}
+        return [x.removeprefix(_LOGGED) for x in names if x.startswith(_LOGGED) and x.removeprefix(_LOGGED) not in folded]
+
+    def read(self, batches: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{x}" for x in batches))
+
+    def close(self, batches: Sequence[str]) -> None:
+        """Mark batches as folded into the table."""
+        for batch in batches:
+            create_file(self.spark, f"{self.folder}/{_FOLDED}{batch}")

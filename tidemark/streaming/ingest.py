@@ -1,29 +1,32 @@
 """Streamed loads over landed feed files that can stop and restart anywhere.
 
-Each load reads a folder that the feed lands Parquet files into, in landing order,
-with Structured Streaming. Every micro-batch is merged into the warehouse with
-``foreachBatch`` and the stream records its progress in a checkpoint folder after
-each batch, so a restart continues with the first file not yet applied: nothing is
-redone and nothing skipped.
-
-A batch whose merge finished but whose progress was not yet recorded (a crash in
-between) is replayed on restart. Every merge here keeps, per key, the row with the
-greatest landed version, so replaying a batch, landing the same rows twice, or
-landing an old row late changes nothing. No watermark is needed: a row of any age
-replaces a stored one exactly when its version is greater.
+A load has two halves. A stream reads the Parquet files that a feed lands in a folder, decodes each
+micro-batch and appends its rows to a log in the warehouse. A fold then merges all logged rows that are not
+in the table yet, once per run however many micro-batches there were: no micro-batch rewrites a table.
+
+    start_price_ingest(spark, folder, warehouse, checkpoint).awaitTermination()
+    fold_prices(warehouse)
+
+The stream records its progress in a checkpoint folder, so a restart continues with the first file not yet logged.
+A crash before the progress is recorded logs a batch twice, and one before the end of a fold folds it again.
+Neither changes the result: every merge keeps, per key, the row with the greatest landed version. For the
+same reason files may land late, twice or out of order, and no watermark is needed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.columns import observation_value, strict_date
 from tidemark.plans.curves import latest_observations
-from tidemark.plans.prices import merge_bars
-from tidemark.plans.statements import merge_snapshots
-from tidemark.schemas import CURVE_CELLS, CURVE_SERIES, LANDED, TREASURY_CURVES
+from tidemark.plans.prices import price_candidates
+from tidemark.plans.statements import snapshot_candidates
+from tidemark.schemas import CURVE_CELLS, CURVE_SERIES, LANDED, PRICE_DATA, STATEMENT_SNAPSHOTS, TREASURY_CURVES
+from tidemark.streaming.batch_log import BatchLog
 from tidemark.warehouse import Warehouse
 
 
@@ -37,26 +40,55 @@ def landed_stream(
     return reader.parquet(folder)
 
 
+def _cells(observations: DataFrame) -> DataFrame:
+    """The typed value of each (series, date) among landed observations."""
+    latest = latest_observations(observations.filter(F.col("series_id").isin(CURVE_SERIES)))
+    return latest.select(
+        "series_id",
+        strict_date("date").alias("date"),
+        "obs_id",
+        observation_value("value").cast("float").alias("value"),
+    )
+
+
+#: Feeds that can be streamed, with what turns their landed rows into rows of the log.
+_DECODE = {
+    "bar_batches": price_candidates,
+    "series_observations": _cells,
+    "statement_docs": snapshot_candidates,
+}
+
+
 def _start(
-    stream: DataFrame,
-    apply,
+    spark: SparkSession,
+    feed: str,
+    landing_folder: str,
+    warehouse: Warehouse,
     checkpoint: str,
+    max_files_per_trigger: int | None,
     available_now: bool,
-    name: str,
 ) -> StreamingQuery:
+    log = BatchLog(spark, warehouse.root, feed)
+    stream = landed_stream(spark, landing_folder, feed, max_files_per_trigger)
+
     def run_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if not batch.isEmpty():
-                apply(batch)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.queryName(name).foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+        log.append(_DECODE[feed](batch))
+
+    writer = stream.writeStream.queryName(feed).foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
+def _fold(warehouse: Warehouse, feed: str, merge: Callable[[DataFrame], object]) -> None:
+    """Merge the feed's logged rows that are not folded yet, then mark them as folded."""
+    spark = warehouse.spark
+    log = BatchLog(spark, warehouse.root, feed)
+    batches = log.open_batches()
+    if batches:
+        merge(log.read(batches, _DECODE[feed](spark.createDataFrame([], LANDED[feed])).schema))
+        log.close(batches)
+
+
 def start_price_ingest(
     spark: SparkSession,
     landing_folder: str,
@@ -66,35 +98,18 @@ def start_price_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream landed bar batches into ``price_data``.
-
-    Each micro-batch upserts its bars; a stored bar is replaced only by one from a
-    greater batch id, so the table ends equal to one batch load of everything landed.
-    """
-    stream = landed_stream(spark, landing_folder, "bar_batches", max_files_per_trigger)
-    return _start(stream, lambda b: merge_bars(warehouse, b), checkpoint, available_now, "price_ingest")
+    """Stream the bars of landed batches into the log that ``fold_prices`` merges."""
+    return _start(spark, "bar_batches", landing_folder, warehouse, checkpoint, max_files_per_trigger, available_now)
 
 
-def merge_observations(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
-    """Merge landed observations into the curve cells, then rebuild the wide rows of
-    the dates they touch.
+def fold_prices(warehouse: Warehouse) -> DataFrame:
+    """Upsert the logged bars into ``price_data`` and return it.
 
-    A cell takes an observation only when its ``obs_id`` is greater than the stored
-    one, so an observation never blanks another series and a stale one changes
-    nothing.
+    A stored bar is replaced only by one from a greater batch id, so the table equals one batch load of
+    everything logged.
     """
-    latest = latest_observations(observations.filter(F.col("series_id").isin(CURVE_SERIES)))
-    cells = latest.select(
-        "series_id",
-        strict_date("date").alias("date"),
-        "obs_id",
-        observation_value("value").cast("float").alias("value"),
-    )
-    warehouse.merge(CURVE_CELLS, cells, version="obs_id")
-    touched = cells.select("date", F.year("date").alias("year")).distinct()
-    stored = warehouse.scan(CURVE_CELLS).join(touched, ["year", "date"], "left_semi")
-    wide = stored.groupBy("date").pivot("series_id", CURVE_SERIES).agg(F.max("value"))
-    return warehouse.merge(TREASURY_CURVES, wide.select("date", *CURVE_SERIES))
+    _fold(warehouse, "bar_batches", lambda bars: warehouse.merge(PRICE_DATA, bars, version="batch_id"))
+    return warehouse.read(PRICE_DATA)
 
 
 def start_curve_ingest(
@@ -106,17 +121,30 @@ def start_curve_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream landed series observations into ``treasury_curves``.
-
-    The table ends equal to one batch load of every observation landed: per
-    (series, date) the greatest ``obs_id`` wins, '.' is NULL, one row per date.
-    """
-    stream = landed_stream(spark, landing_folder, "series_observations", max_files_per_trigger)
+    """Stream landed series observations into the log that ``fold_curves`` merges."""
     return _start(
-        stream, lambda b: merge_observations(warehouse, b), checkpoint, available_now, "curve_ingest"
+        spark, "series_observations", landing_folder, warehouse, checkpoint, max_files_per_trigger, available_now
     )
 
 
+def fold_curves(warehouse: Warehouse) -> DataFrame:
+    """Merge the logged observations into ``treasury_curves`` and return it.
+
+    A (series, date) cell takes an observation only when its ``obs_id`` is greater than the stored one. The wide
+    rows of the dates at hand are then rebuilt from all their cells, so an observation never blanks another series.
+    """
+
+    def merge(cells: DataFrame) -> None:
+        warehouse.merge(CURVE_CELLS, cells, version="obs_id")
+        touched = cells.select("date", F.year("date").alias("year")).distinct()
+        stored = warehouse.scan(CURVE_CELLS).join(touched, ["year", "date"], "left_semi")
+        wide = stored.groupBy("date").pivot("series_id", CURVE_SERIES).agg(F.max("value"))
+        warehouse.merge(TREASURY_CURVES, wide.select("date", *CURVE_SERIES))
+
+    _fold(warehouse, "series_observations", merge)
+    return warehouse.read(TREASURY_CURVES)
+
+
 def start_statement_snapshots(
     spark: SparkSession,
     landing_folder: str,
@@ -126,13 +154,16 @@ def start_statement_snapshots(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream landed statement documents into the snapshot table.
+    """Stream landed statement documents into the log that ``fold_statements`` merges."""
+    return _start(spark, "statement_docs", landing_folder, warehouse, checkpoint, max_files_per_trigger, available_now)
+
+
+def fold_statements(warehouse: Warehouse) -> DataFrame:
+    """Merge the logged documents into the snapshot table and return it.
 
-    Per (statement, London day, symbol) the document with the greatest fetch time, then
-    doc id, is kept; a document landing later with an earlier fetch time replaces
-    nothing. Only the touched (statement, day) partitions are rewritten.
+    Per (statement, London day, symbol) the document with the greatest fetch time, then doc id, is kept. Only
+    the touched (statement, day) partitions are rewritten.
     """
-    stream = landed_stream(spark, landing_folder, "statement_docs", max_files_per_trigger)
-    return _start(
-        stream, lambda b: merge_snapshots(warehouse, b), checkpoint, available_now, "statement_snapshots"
-    )
+    version = ["fetched_at", "doc_id"]
+    _fold(warehouse, "statement_docs", lambda docs: warehouse.merge(STATEMENT_SNAPSHOTS, docs, version=version))
+    return warehouse.read(STATEMENT_SNAPSHOTS)
