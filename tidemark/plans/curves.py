@@ -171,15 +171,21 @@ def load_named_treasury_curves(spark: SparkSession, landing: str, table_name: st
     return load_treasury_curves(spark, landing, table_name=table_name)
 
 
+def observed_cells(observations: DataFrame) -> DataFrame:
+    """The typed value of each curve series and date among landed observations; the greatest ``obs_id`` wins."""
+    latest = latest_observations(observations.filter(F.col("series_id").isin(CURVE_SERIES)))
+    return latest.select(
+        "series_id", strict_date("date").alias("date"), "obs_id", observation_value("value").cast("float").alias("value")
+    )
+
+
 def curve_cells(observations: DataFrame) -> DataFrame:
     """One cell per loaded date and curve series, from which streamed loads rebuild the wide rows.
 
     A series without an observation on a loaded date has a NULL cell that any later
     observation replaces.
     """
-    latest = latest_observations(observations.filter(F.col("series_id").isin(CURVE_SERIES))).select(
-        "series_id", strict_date("date").alias("date"), "obs_id", observation_value("value").cast("float").alias("value")
-    )
+    latest = observed_cells(observations)
     every = latest.select("date").distinct().select(
         F.explode(F.array(*map(F.lit, CURVE_SERIES))).alias("series_id"), "date"
     )

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.columns import observation_value, strict_date
-from tidemark.plans.curves import latest_observations
+from tidemark.plans.curves import observed_cells
 from tidemark.plans.prices import price_candidates
 from tidemark.plans.statements import snapshot_candidates
 from tidemark.schemas import CURVE_CELLS, CURVE_SERIES, LANDED, PRICE_DATA, STATEMENT_SNAPSHOTS, TREASURY_CURVES
@@ -40,21 +39,10 @@ def landed_stream(
     return reader.parquet(folder)
 
 
-def _cells(observations: DataFrame) -> DataFrame:
-    """The typed value of each (series, date) among landed observations."""
-    latest = latest_observations(observations.filter(F.col("series_id").isin(CURVE_SERIES)))
-    return latest.select(
-        "series_id",
-        strict_date("date").alias("date"),
-        "obs_id",
-        observation_value("value").cast("float").alias("value"),
-    )
-
-
 #: Feeds that can be streamed, with what turns their landed rows into rows of the log.
 _DECODE = {
     "bar_batches": price_candidates,
-    "series_observations": _cells,
+    "series_observations": observed_cells,
     "statement_docs": snapshot_candidates,
 }
 
