@@ -21,15 +21,15 @@ SELECT 'bars' AS feed, count(*) AS requested, count(*) FILTER (WHERE status = 'o
 FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id) AS _c FROM bar_batches) WHERE _c = 1)
 UNION ALL
 SELECT 'details', count(*), count(*) FILTER (WHERE status = 'ok'), count(*) FILTER (WHERE status = 'ok')
-FROM detail_responses
+FROM (SELECT DISTINCT * FROM detail_responses)
 UNION ALL
 SELECT 'symbols', count(*), count(*) FILTER (WHERE status = 'ok'),
        coalesce(sum(json_array_length(body, '$.results')) FILTER (WHERE status = 'ok'), 0)
-FROM symbol_pages
+FROM (SELECT DISTINCT * FROM symbol_pages)
 UNION ALL
 SELECT 'statements', count(*), count(*) FILTER (WHERE http_status BETWEEN 200 AND 299),
        count(*) FILTER (WHERE http_status BETWEEN 200 AND 299 AND json_valid(body))
-FROM statement_docs
+FROM (SELECT DISTINCT * FROM statement_docs)
 """
 
 _AUDIT_SQL = """
@@ -83,23 +83,26 @@ def ingest_summary(spark: SparkSession, landing: str) -> DataFrame:
         F.count_if(F.col("status") == "ok").alias("successful"),
         F.sum(F.when(F.col("status") == "ok", F.col("n")).otherwise(0)).alias("records"),
     ).select(F.lit("bars").alias("feed"), "*")
-    details = read_landed(spark, landing, "detail_responses")
+    details = _one_per_id(read_landed(spark, landing, "detail_responses"), "response_id", "status")
     details_row = details.agg(
         F.count(F.lit(1)).alias("requested"),
         F.count_if(F.col("status") == "ok").alias("successful"),
     ).select(F.lit("details").alias("feed"), "requested", "successful", F.col("successful").alias("records"))
-    pages = read_landed(spark, landing, "symbol_pages")
+    # Records are counted before copies are dropped, so that no body is shuffled.
     n_records = F.json_array_length(F.get_json_object("body", "$.results"))
+    pages = read_landed(spark, landing, "symbol_pages").withColumn("n", n_records)
+    pages = _one_per_id(pages, "page_id", "status", "n")
     symbols_row = pages.agg(
         F.count(F.lit(1)).alias("requested"),
         F.count_if(F.col("status") == "ok").alias("successful"),
-        F.sum(F.when(F.col("status") == "ok", n_records)).alias("records"),
+        F.sum(F.when(F.col("status") == "ok", F.col("n"))).alias("records"),
     ).select(F.lit("symbols").alias("feed"), "*")
-    docs = read_landed(spark, landing, "statement_docs")
+    docs = read_landed(spark, landing, "statement_docs").withColumn("valid", parses_as_json("body"))
+    docs = _one_per_id(docs, "doc_id", "http_status", "valid")
     statements_row = docs.agg(
         F.count(F.lit(1)).alias("requested"),
         F.count_if(http_ok("http_status")).alias("successful"),
-        F.count_if(http_ok("http_status") & parses_as_json("body")).alias("records"),
+        F.count_if(http_ok("http_status") & F.col("valid")).alias("records"),
     ).select(F.lit("statements").alias("feed"), "*")
     rows = reduce(DataFrame.unionByName, [bars_row, details_row, symbols_row, statements_row])
     return rows.select(
@@ -120,12 +123,12 @@ def duplicate_audit_all_tables(spark: SparkSession, landing: str) -> DataFrame:
         .select("ticker", F.explode("times").alias("ts"))
     )
     details = read_landed(spark, landing, "detail_responses").filter(F.col("status") == "ok")
-    yields = read_landed(spark, landing, "yield_records")
+    details = _one_per_id(details, "response_id", "request_ticker")
+    yields = _one_per_id(read_landed(spark, landing, "yield_records"), "record_id", "curve_id", "date")
     obs = _one_per_id(read_landed(spark, landing, "series_observations"), "obs_id", "series_id", "date")
-    docs = read_landed(spark, landing, "statement_docs").select(
-        "ticker", "statement", london_date("fetched_at").alias("day")
-    )
-    catalog = read_landed(spark, landing, "curve_catalog")
+    docs = read_landed(spark, landing, "statement_docs").withColumn("day", london_date("fetched_at"))
+    docs = _one_per_id(docs, "doc_id", "ticker", "statement", "day")
+    catalog = _one_per_id(read_landed(spark, landing, "curve_catalog"), "load_id", "curve_id")
     audits = [
         key_audit(bars, "bar_batches", ["ticker", "ts"]),
         key_audit(details, "detail_responses", ["request_ticker"]),

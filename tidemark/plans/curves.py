@@ -107,12 +107,12 @@ def src_series_observations(
     series_ids: str | list[str] | None = None,
     observation_start: str | None = None,
     observation_end: str | None = None,
-    limit: int = 100_000,
+    limit: int | None = 100_000,
 ) -> DataFrame:
     """Text observations of one or many series (default the eight curve series).
 
     Per (series, date) the latest observation; optional inclusive date bounds; per
-    series the ``limit`` earliest dates. Values are the landed text, '.' included.
+    series the ``limit`` earliest dates (None: all). Values are the landed text, '.' included.
     """
     ids = CURVE_SERIES if series_ids is None else ([series_ids] if isinstance(series_ids, str) else list(series_ids))
     if not ids:
@@ -122,6 +122,8 @@ def src_series_observations(
         latest = latest.filter(F.col("_day") >= date_literal(observation_start))
     if observation_end:
         latest = latest.filter(F.col("_day") <= date_literal(observation_end))
+    if limit is None:
+        return latest.select("series_id", "date", "value")
     # A rank filter: Spark applies it per partition before the shuffle (a group limit),
     # so no series ships more than ``limit`` rows from any task.
     rank = F.row_number().over(Window.partitionBy("series_id").orderBy("_day"))

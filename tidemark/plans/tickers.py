@@ -81,13 +81,13 @@ def src_ticker_list(
     spark: SparkSession,
     landing: str,
     market: str = DEFAULT_MARKET,
-    cap: int = DEFAULT_CAP,
+    cap: int | None = DEFAULT_CAP,
     run_id: int | None = None,
 ) -> DataFrame:
     """Symbols of one market from one listing run (default the latest), ascending.
 
     Per symbol the record of the greatest page wins; records of another market are
-    dropped; the ``cap`` smallest symbols are kept, in binary order.
+    dropped; the ``cap`` smallest symbols are kept (None keeps all), in binary order.
     """
     records = symbol_records(spark, landing).filter(F.col("page_market") == market)
     if run_id is None:
@@ -98,14 +98,15 @@ def src_ticker_list(
     else:
         records = records.filter(F.col("run_id") == run_id)
     winners = _latest_record(records).filter(F.col("market") == market)
-    return winners.orderBy("ticker").limit(cap)
+    ordered = winners.orderBy("ticker")
+    return ordered if cap is None else ordered.limit(cap)
 
 
 def refresh_ticker_list(
     spark: SparkSession,
     landing: str,
     market: str = DEFAULT_MARKET,
-    cap: int = DEFAULT_CAP,
+    cap: int | None = DEFAULT_CAP,
     warehouse: Warehouse | None = None,
     export: str | None = None,
 ) -> DataFrame:

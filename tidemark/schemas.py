@@ -80,10 +80,7 @@ DETAIL_FIELDS = (
     "total_employees bigint, sic_code string, cik string, description string, type string"
 )
 
-# One symbol record of a listing page.
-SYMBOL_RECORD = (
-    "ticker string, name string, market string, locale string, active boolean, source_feed string"
-)
+# The symbol records of a listing page.
 SYMBOL_PAGE = (
     "results array<struct<ticker:string,name:string,market:string,locale:string,"
     "active:boolean,source_feed:string>>"
