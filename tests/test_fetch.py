@@ -29,7 +29,7 @@ def expected(ticker):
     if ticker.startswith("X"):
         return ("failed", 3, f"ConnectionError: refused {ticker}")
     if ticker.startswith("F"):
-        return ("ok", 2, None)
+        return ("ok", 2, "TimeoutError: slow")  # the last failure stays on record
     return ("ok", 1, None)
 
 
