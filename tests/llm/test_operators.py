@@ -18,6 +18,7 @@ from tidemark.llm import (
     mixing,
     packing,
     quartile_digest,
+    repeats,
     sentencepiece_bpe,
     simhash,
     suffix_dedup,
@@ -197,7 +198,7 @@ def test_repeated_words_go_and_first_ones_stay(spark, corpus):
         assert (row.n_words, row.n_removed, row.kept_sha256) == (len(words), len(gone), hashlib.sha256(kept).hexdigest())
 
 
-def test_repeated_bytes_go_from_later_documents(spark, corpus):
+def check_repeated_bytes(spark, corpus):
     first = {}
     data = {i: (t or "").encode() for i, t, _ in corpus}
     for i, text in sorted(data.items()):
@@ -218,6 +219,37 @@ def test_repeated_bytes_go_from_later_documents(spark, corpus):
         assert left[row.doc_id].n_chars == len(left[row.doc_id].text) and left[row.doc_id].bucket == 7
 
 
+def test_repeated_bytes_go_from_later_documents(spark, corpus):
+    check_repeated_bytes(spark, corpus)
+
+
+def around_a_common_phrase(size):
+    """Made-up texts of their own with one phrase in each, and in some a longer passage twice."""
+    chance = random.Random(9)
+    phrase, passage = "all rights reserved by the owner of this", "".join(chance.choice("abcdef ") for _ in range(70))
+    rows = []
+    for i in range(size):
+        own = ["".join(chance.choice("ghijklmnop ") for _ in range(60)) for _ in range(4)]
+        middle = phrase + passage if i % 5 == 0 else phrase
+        rows.append((i, own[0] + middle + own[1] + (middle if i % 5 == 0 else "") + own[2], "a"))
+    return rows
+
+
+def test_copies_within_documents_go_around_common_phrases(spark):
+    check_repeated_bytes(spark, around_a_common_phrase(1500))
+
+
+def test_text_around_a_common_phrase_does_not_meet_in_one_bucket(spark, monkeypatch):
+    dealt, exchanged = [], repeats.exchanged
+    monkeypatch.setattr(repeats, "exchanged", lambda rows: dealt.append(rows) or exchanged(rows))
+    docs = documents(spark, around_a_common_phrase(3000))
+    suffix_dedup.find_repeats(docs, 65, repeats.text_size(docs))
+    assert len(dealt) == 2
+    for rows in dealt:
+        sizes = [x[1] for x in rows.groupBy("bucket").agg(F.sum(F.octet_length("records"))).collect()]
+        assert max(sizes, default=0) < 40_000
+
+
 @pytest.mark.parametrize("memory", [100, 1 << 30])
 def test_suffixes_are_sorted_with_their_common_prefixes(memory):
     chance = random.Random(6)

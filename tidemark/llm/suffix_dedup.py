@@ -4,6 +4,10 @@ Only strings whose anchor is repeated somewhere can be repeated themselves. The
 such anchors is dealt to shards, so that equal strings meet. Each shard sorts the suffixes of its
 texts by induction; strings that agree in `STRING_BYTES` bytes then stand side by side, and the
 smallest doc_id among them decides.
+
+Around a very common anchor most strings reach into the own text of their document. Those that have no
+earlier copy in their shard are counted in a second sketch, and the ones that may be repeated are dealt
+once more, each by its own bytes. So a shard never holds all the text around one anchor.
 """
 
 from collections.abc import Iterator
@@ -23,9 +27,15 @@ STRING_BYTES = 50
 #: Bytes of an anchor.
 GRAM_BYTES = 20
 SLICE_BYTES = 1 << 20
+#: As the length of a removed run: the string that starts there goes wherever it starts in the document.
+EVERYWHERE = 0
+
+#: Bytes of packed passages that are unpacked at once.
+PACKED_BYTES = 4 << 20
 
 #: A passage: `strings` starts of strings that share an anchor. Its bytes stand behind all records.
-PASSAGES = [("key", "<u4"), ("doc", "<i8"), ("tie", "<i4"), ("start", "<i4"), ("strings", "u1")]
+#: With `copies`, its strings stand for all their copies in the document.
+PASSAGES = [("doc", "<i8"), ("tie", "<i4"), ("start", "<i4"), ("strings", "u1"), ("copies", "?")]
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -97,6 +107,45 @@ def repeated_strings(found: dict[str, np.ndarray], data: np.ndarray) -> tuple[np
     return passage, least[ranges(begin[same], counts)] < rank[passage]
 
 
+def string_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of strings, other ones than those by which equal passages are found."""
+    return byte_span_hashes(data, starts, starts + STRING_BYTES, seed=2)
+
+
+def single_strings(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Each string of each passage, in order, as a passage of its own."""
+    counts = found["strings"].astype(np.int64)
+    parts = {name: np.repeat(found[name], counts) for name in ("doc", "tie", "copies")}
+    parts |= {name: ranges(found[name].astype(np.int64), counts) for name in ("start", "from")}
+    return parts | {"strings": np.ones(len(parts["doc"]), np.uint8)}
+
+
+def open_passages(found: dict[str, np.ndarray], data: np.ndarray, gone: np.ndarray) -> dict[str, np.ndarray]:
+    """The strings that are not gone, one of the copies in each document, joined where they follow each other."""
+    single = {name: x[~gone] for name, x in single_strings(found).items()}
+    passage = np.repeat(np.arange(len(found["strings"])), found["strings"])[~gone]
+    keys = string_keys(data, single["from"])
+    order = np.lexsort((single["tie"], single["doc"], keys))
+    new = np.append(True, np.any([np.diff(x[order]) != 0 for x in (keys, single["doc"], single["tie"])], axis=0))[: len(order)]
+    first = np.flatnonzero(new)
+    single["copies"][order[first]] = np.diff(np.append(first, len(order))) > 1
+    kept = np.sort(order[first])
+    single, passage = {name: x[kept] for name, x in single.items()}, passage[kept]
+    apart = (np.diff(passage) != 0) | (np.diff(single["from"]) != 1) | (single["copies"][1:] != single["copies"][:-1])
+    begins = np.flatnonzero(np.append(True, apart)[: len(kept)])
+    return {name: x[begins] for name, x in single.items()} | {"strings": np.diff(np.append(begins, len(kept)))}
+
+
+def open_keys(batch: pa.RecordBatch) -> np.ndarray:
+    """The hash of each string of packed passages."""
+    found, data = unpack(batch.column("text").to_pylist())
+    return string_keys(data, single_strings(found)["from"])
+
+
+def packed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return text_slices(batches, PACKED_BYTES, fill=False)
+
+
 def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame:
     """The removed runs of all documents, in the buckets of their documents."""
     keyed = repeats.with_keys(documents)
@@ -113,14 +162,14 @@ def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame
             first, counts, keys = first[again], counts[again], keys[again]
             text = np.searchsorted(bounds, starts[first], "right") - 1
             found = {
-                "key": keys >> np.uint64(32),
                 "doc": batch.column("doc_id").to_numpy()[text],
                 "tie": batch.column("tie").to_numpy()[text],
                 "start": starts[first] - bounds[text],
                 "strings": counts,
+                "copies": np.zeros(len(first), bool),
                 "from": starts[first],
             }
-            bucket = found["key"] % np.uint64(buckets)
+            bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
             spread = mix(keys + mix(found["doc"].view(np.uint64))) % np.uint64(buckets) + np.uint64(buckets)
             bucket = np.where(sketch.value.common(keys), spread, bucket)
             yield from repeats.deal(bucket, 2, lambda at: pack(found, data, at))
@@ -135,18 +184,40 @@ def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame
             own = passage[begins]
             first = np.flatnonzero(new)[own]
             runs = {"doc": found["doc"][own], "tie": found["tie"][own], "start": found["start"][own] + begins - first}
-            yield from repeats.removals(runs | {"length": ends - begins + STRING_BYTES}, by_document)
-            if bucket >= buckets:
-                open_ = np.unique(passage[~gone])
-                again = found["key"][open_] % buckets
-                yield from repeats.deal(again, 2, lambda at: pack(found, data, open_[at]))
+            runs["length"] = np.where(found["copies"][own], EVERYWHERE, ends - begins + STRING_BYTES)
+            yield from repeats.removals(runs, by_document)
+            if bucket >= buckets and not gone.all():
+                left = open_passages(found, data, gone)
+                yield repeats.rows_of(np.array([bucket]), 2, [pack(left, data, np.arange(len(left["doc"])))])
 
     dealt = repeats.exchanged(keyed.mapInArrow(passages, repeats.BUCKET_SCHEMA))
     judged = written(dealt.mapInArrow(judge, repeats.BUCKET_SCHEMA), "judged-strings")
-    second = repeats.exchanged(judged.where("kind = 2")).mapInArrow(judge, repeats.BUCKET_SCHEMA)
+    left = judged.where("kind = 2").select(F.col("records").alias("text"))
+    left_sketch = repeats.count_anchors(left, open_keys, packed_slices, repeats.text_size(left) // 4)
+
+    def left_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in packed_slices(batches):
+            found, data = unpack(batch.column("text").to_pylist())
+            found = single_strings(found)
+            keys = string_keys(data, found["from"])
+            again = np.flatnonzero(left_sketch.value.repeated(keys))
+            yield from repeats.deal(keys[again] % np.uint64(buckets), 2, lambda at: pack(found, data, again[at]))
+
+    dealt = repeats.exchanged(left.mapInArrow(left_strings, repeats.BUCKET_SCHEMA))
+    second = dealt.mapInArrow(judge, repeats.BUCKET_SCHEMA)
     return judged.where("kind = 0").union(second.where("kind = 0"))
 
 
+def removed_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Which bytes of a text lie in its removed runs."""
+    everywhere = starts[lengths == EVERYWHERE]
+    if len(everywhere):
+        keys = string_keys(data, np.arange(len(data) - STRING_BYTES + 1))
+        copies = np.flatnonzero(np.isin(keys, keys[everywhere]))
+        starts, lengths = np.append(starts, copies), np.append(lengths, np.full(len(copies), STRING_BYTES))
+    return repeats.covered(len(data), starts, lengths)
+
+
 def removal_digests(documents: DataFrame) -> DataFrame:
     """Remove each byte that a string of `STRING_BYTES` bytes covers which also starts in a document of smaller id.
 
@@ -157,7 +228,7 @@ def removal_digests(documents: DataFrame) -> DataFrame:
 
     def result(text: str, starts: np.ndarray, lengths: np.ndarray) -> tuple:
         data = text.encode()
-        gone = repeats.covered(len(data), starts, lengths)
+        gone = removed_bytes(np.frombuffer(data, np.uint8), starts, lengths)
         spans = int(np.count_nonzero(gone & ~np.append(False, gone[:-1]))) if len(starts) else 0
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if len(starts) else data
         return len(data), len(data) - len(kept), spans, sha256(kept).hexdigest()
@@ -181,7 +252,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         if not len(starts):
             return (text,)
         data = np.frombuffer(text.encode(), np.uint8)
-        return (data[~repeats.covered(len(data), starts, lengths)].tobytes().decode(errors="ignore"),)
+        return (data[~removed_bytes(data, starts, lengths)].tobytes().decode(errors="ignore"),)
 
     size = repeats.text_size(documents)
     by_document = repeats.document_buckets(size)
