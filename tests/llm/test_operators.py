@@ -138,6 +138,15 @@ def test_near_duplicate_groups_are_exact(spark, corpus):
     assert {i: (f"{values[i]:016x}", group[i]) for i in values} == {i: (x.fingerprint, x.component_id) for i, x in found.items()}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    chance = random.Random(10)
+    a, b, c, d = (" ".join(str(chance.random()) for _ in range(60)) for _ in range(4))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (1, a.replace(" ", "  "), "x"), (2, a, "x"), (None, a, "x")]
+    rows += [(None, b, "x"), (None, b, "x"), (None, b, "y"), (5, c, "x"), (5, d, "x"), (6, d, "x")]
+    found = simhash.keep_one_of_each_group(documents(spark, rows)).collect()
+    assert sorted((x.doc_id or 0, x.text.split()) for x in found) == sorted([(1, a.split()), (0, b.split()), (5, c.split()), (5, d.split())])
+
+
 def test_every_close_pair_of_a_dense_shard_is_connected():
     chance = np.random.default_rng(3)
     centres = chance.integers(0, 1 << 63, 40, np.uint64)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -71,14 +71,15 @@ def simhashes(texts: pa.Array) -> np.ndarray:
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
-    """(doc_id, fingerprint as a signed 64-bit number) of every whole text; 0 without any word."""
+    """The fingerprint of every whole text, as a signed 64-bit number, behind the other columns; 0 without any word."""
+    others = [x for x in documents.columns if x != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = pa.array(simhashes(batch.column("text")).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), found], [*others, "fingerprint"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, fingerprint bigint")
+    return documents.mapInArrow(run, ", ".join(f"{x} bigint" for x in [*others, "fingerprint"]))
 
 
 @dataclass
@@ -192,6 +193,17 @@ def close_pairs(distinct: DataFrame) -> DataFrame:
     return dealt.groupBy("shard").applyInArrow(in_shard, "a bigint, b bigint")
 
 
+def shared_groups(own: DataFrame, key: Column) -> DataFrame:
+    """(fingerprint, component_id: the smallest `key` of its group) for groups of several rows."""
+    groups = written(own.groupBy("fingerprint").agg(F.min(key).alias("first_id"), F.count("*").alias("rows")), "groups")
+    roots = connected_components(close_pairs(groups)).withColumnRenamed("node", "fingerprint")
+    rooted = groups.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = written(rooted, "rooted")
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("rows").alias("rows"))
+    least = written(least.where("rows > 1").drop("rows"), "least")
+    return written(rooted.join(least, "root").select("fingerprint", "component_id"), "shared")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Group documents whose fingerprints are connected by links of at most `MAX_BITS` differing bits.
 
@@ -199,13 +211,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     A text without words has fingerprint 0, which links like any other. Rows with a NULL doc_id are grouped too;
     component_id is NULL only where the whole group has no id.
     """
-    own = written(fingerprints(documents), "fingerprints")
-    groups = written(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")), "groups")
-    roots = connected_components(close_pairs(groups)).withColumnRenamed("node", "fingerprint")
-    rooted = groups.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    rooted = written(rooted, "rooted")
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("rows").alias("rows"))
-    shared = written(rooted.join(written(least.where("rows > 1").drop("rows"), "least"), "root").select("fingerprint", "component_id"), "shared")
+    own = written(fingerprints(documents.select("doc_id", "text")), "fingerprints")
+    shared = shared_groups(own, F.col("doc_id"))
     found = own.join(shared.withColumn("grouped", F.lit(True)), "fingerprint", "left")
     return found.select(
         "doc_id",
@@ -215,13 +222,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents whose doc_id is the smallest of their group, with all columns.
+    """Exactly one document of each group, with all columns: the one with the smallest doc_id.
 
-    Rows without a doc_id stay only if no row of a group of theirs has one. Rows that share an id stay or go together.
+    Rows without a doc_id come after all others. Among rows that share an id a hash of the whole row decides.
     """
-    found = near_duplicates(documents)
-    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    tied = documents.withColumn("row_hash", F.xxhash64(*documents.columns))
+    own = written(fingerprints(tied.select("doc_id", "row_hash", "text")), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), F.col("row_hash"))
+    found = own.join(shared_groups(own, row), "fingerprint")
     # Fewer documents go than stay, so the ones that go are the smaller side of the join.
-    gone = found.groupBy(F.col("doc_id").alias("gone_id")).agg(F.max(first).alias("first")).where("not first").drop("first")
-    gone = written(gone, "gone")
-    return documents.join(gone, documents["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+    keys = found.groupBy("doc_id", "row_hash").agg(F.max(row == F.col("component_id")).alias("first"), F.count("*").alias("rows"))
+    gone = written(keys.where("not first or rows > 1"), "gone")
+
+    def same(other: DataFrame) -> Column:
+        return tied["doc_id"].eqNullSafe(other["doc_id"]) & (tied["row_hash"] == other["row_hash"])
+
+    # Of wholly equal rows all go at first, and one comes back.
+    equal = gone.where("first")
+    back = tied.join(equal, same(equal), "left_semi").dropDuplicates(["doc_id", "row_hash"])
+    return tied.join(gone, same(gone), "left_anti").union(back).drop("row_hash")
