@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -87,6 +88,19 @@ def test_ids_equal_those_of_the_library(spark, corpus):
         assert (row.ids, row.decoded, row.matches_library) == (ids, library.decode(ids), True)
 
 
+def test_wrong_ids_of_a_part_do_not_reach_the_result():
+    model = sentencepiece_bpe.read_model(MODEL)
+    own = sentencepiece_bpe.Encoder(model)
+    own["there"] = own["other"]  # a deliberate fault for this test
+    texts = ["hello there", "hello", "there"]
+    expected = [np.array(own.library.encode(x, add_bos=True, add_eos=True), "<u4").tobytes() for x in texts]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": texts})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sentencepiece_bpe, "encoder", lambda _: own)
+        for _, ids, decoded, right in sentencepiece_bpe._coded(iter([batch, batch]), model):
+            assert (ids, decoded, right) == (expected, texts, [False, True, False])
+
+
 def test_packing_loses_no_token(spark, corpus):
     encoder = packing.WordEncoder(open(RANKS, "rb").read())
     expected = {i: encoder.library.encode_ordinary(t or "") + [encoder.end] for i, t, _ in corpus}

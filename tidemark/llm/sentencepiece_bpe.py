@@ -5,6 +5,8 @@ score merges first, the leftmost of equal scores before others, until no pair is
 White space becomes the mark U+2581. As no piece of such a vocabulary has a mark behind another character, no
 merge crosses from a word into the marks that follow it. A text is therefore cut in front of
 each run of marks, and each distinct part is merged once per task and then looked up.
+
+The sentencepiece library encodes every whole text too. Where it finds other ids, those are returned.
 """
 
 import hashlib
@@ -30,10 +32,7 @@ SHORT_PART = 32
 
 
 class Encoder(dict):
-    """Encodes texts with one model; maps each part met, without its first mark, to its ids.
-
-    `mismatches` counts parts that the library encodes otherwise.
-    """
+    """Encodes texts with one model; maps each part met, without its first mark, to its ids."""
 
     def __init__(self, model: bytes):
         super().__init__()
@@ -53,8 +52,6 @@ class Encoder(dict):
         if library.decode(library.encode(" ﬁ  b ")) != " ﬁ  b ":
             raise ValueError("the model normalizes texts; only models that keep texts as they are can be used")
         self.parts = re.compile(f"{MARK}({MARK}*[^{MARK}]*)")
-        self.new: list[str] = []
-        self.mismatches = 0
 
     def __missing__(self, rest: str) -> bytes:
         part = MARK + rest
@@ -65,7 +62,6 @@ class Encoder(dict):
                 ids.append(self.ids[symbol])
             else:
                 ids += (self.bytes[x] for x in symbol.encode())
-        self.new.append(rest)
         self[rest] = found = array("I", ids).tobytes()
         return found
 
@@ -107,15 +103,6 @@ class Encoder(dict):
             offer(a, right[a])
         return list(filter(None, symbols))
 
-    def check(self) -> None:
-        """Compare the parts merged since the last call with the library, in one call to it."""
-        new = [x for x in self.new if x]  # the library adds no mark to an empty text
-        expected = self.library.encode([x.replace(MARK, " ") for x in new], num_threads=1)
-        self.mismatches += sum(self[x] != array("I", ids).tobytes() for x, ids in zip(new, expected))
-        self.new.clear()
-        if len(self) > CACHED_PARTS:
-            self.clear()
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers, without begin and end."""
         found = []
@@ -127,9 +114,15 @@ class Encoder(dict):
             else:
                 parts = self.parts.findall(MARK + text.replace(" ", MARK))
             found.append(b"".join(map(self.__getitem__, parts)))
-        self.check()
+        if len(self) > CACHED_PARTS:
+            self.clear()
         return found
 
+    def encode_checked(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
+        """The ids that the library finds for each whole text, and whether `encode` finds the same."""
+        expected = [array("I", ids).tobytes() for ids in self.library.encode(texts, num_threads=1)]
+        return expected, [a == b for a, b in zip(self.encode(texts), expected)]
+
 
 @lru_cache(maxsize=1)
 def encoder(model: bytes) -> Encoder:
@@ -145,8 +138,8 @@ def read_model(path: str) -> bytes:
 def encode_and_decode(documents: DataFrame, model_path: str) -> DataFrame:
     """Encode each whole text with begin and end ids, and decode the ids again.
 
-    Returns doc_id, n_tokens, ids (array<int>), decoded, matches_library (every new part of
-    the text's slice had the same ids from the sentencepiece library). A NULL or empty text has
+    Returns doc_id, n_tokens, ids (array<int>), decoded, matches_library (merging the parts of
+    the text gave the same ids as the sentencepiece library, whose ids are returned). A NULL or empty text has
     only the begin and end ids. Repeated rows are encoded each; other columns are ignored.
     The model is read once on the driver (under a megabyte) and sent to the tasks.
     """
@@ -161,7 +154,7 @@ def encode_and_decode(documents: DataFrame, model_path: str) -> DataFrame:
                     pa.array([len(x) for x in lists], pa.int64()),
                     pa.array(lists, pa.list_(pa.int32())),
                     pa.array(texts, pa.string()),
-                    pa.array([right] * len(lists), pa.bool_()),
+                    pa.array(right, pa.bool_()),
                 ],
                 names=["doc_id", "n_tokens", "ids", "decoded", "matches_library"],
             )
@@ -186,7 +179,7 @@ def token_digests(documents: DataFrame, model_path: str) -> DataFrame:
                     pa.array([len(x) // 4 for x in ids], pa.int64()),
                     pa.array([hashlib.sha256(x).hexdigest() for x in ids]),
                     pa.array([hashlib.sha256(x.encode()).hexdigest() for x in texts]),
-                    pa.array([right] * len(ids), pa.bool_()),
+                    pa.array(right, pa.bool_()),
                 ],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "matches_library"],
             )
@@ -195,12 +188,12 @@ def token_digests(documents: DataFrame, model_path: str) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _coded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[tuple[pa.Array, list[bytes], list[str], bool]]:
+def _coded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[tuple[pa.Array, list[bytes], list[str], list[bool]]]:
     """For each slice of rows: doc ids, ids with begin and end, decoded texts, agreement with the library."""
     own = encoder(model)
     begin, end = (np.array([x], "<u4").tobytes() for x in (own.library.bos_id(), own.library.eos_id()))
     for batch in text_slices(batches):
-        before = own.mismatches
-        ids = [begin + x + end for x in own.encode(batch.column("text").to_pylist())]
+        found, right = own.encode_checked(batch.column("text").to_pylist())
+        ids = [begin + x + end for x in found]
         texts = [own.library.decode(np.frombuffer(x, "<u4").tolist()) for x in ids]
-        yield batch.column("doc_id"), ids, texts, own.mismatches == before
+        yield batch.column("doc_id"), ids, texts, right
