@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     bit_sliced_search,
+    length_buckets,
     mixing,
     packing,
     quartile_digest,
@@ -18,6 +19,7 @@ from tidemark.llm import (
     suffix_dedup,
     toxicity,
     warc,
+    whitening,
     word_window_dedup,
 )
 
@@ -78,3 +80,13 @@ def document_digests(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without byte strings that an earlier document has too."""
     return suffix_dedup.removal_digests(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates on the 32 strongest components, uncorrelated and of unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def sequences_of_equal_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as sequences whose lengths are powers of two, up to 2,048 tokens."""
+    return length_buckets.piece_digests(_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
