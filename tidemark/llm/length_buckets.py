@@ -25,7 +25,7 @@ from tidemark.llm.storage import written
 from tidemark.llm.text_arrays import text_slices
 
 #: A task forgets its encoded words when it holds this many of them.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 #: Characters of a text that are split into words at once.
 STRETCH = 1 << 20
 #: Bytes of token ids that are passed on at once.
@@ -161,7 +161,8 @@ def length_buckets(documents: DataFrame, vocabulary_path: str, end_id: int = 1,
     counts = sequences.groupBy("length", "task").agg(F.count("*").alias("own"))  # a few rows per task
     earlier = Window.orderBy("length", "task").rowsBetween(Window.unboundedPreceding, -1)
     first = counts.select("length", "task", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("first"))
-    return sequences.join(first, ["length", "task"]).select(
+    # At most a row for each task and length, so it is sent to the sequences, not they to it.
+    return sequences.join(F.broadcast(first), ["length", "task"]).select(
         "doc_id", "start", "length", "doc_tokens", "ids", (F.col("first") + F.col("place")).alias("sequence_id")
     )
 
