@@ -192,7 +192,8 @@ def check_documents(
     leaves each. An empty table gives no rows. Other columns of `documents` are not read.
     """
     covered = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
-    leaves = numbered(
+    # Written first: sorting by ranges reads its input twice, which should not be the texts.
+    digests = written(
         documents.select(
             F.col("doc_id").cast("bigint").alias("doc_id"),
             # Text that sorts as languages do, NULL first.
@@ -200,8 +201,9 @@ def check_documents(
             digest_of(*covered.values()).alias("digest"),
             digest_of(*(covered | (found or {})).values()).alias("found"),
         ),
-        ["doc_id", "digest"], "leaves",
+        "digests",
     )
+    leaves = numbered(digests, ["doc_id", "digest"], "leaves")
     levels = roots_of_blocks(leaves, block_levels)
     subroots = levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("member"), "digest")
     members = numbered(subroots, ["member"], "subroots")
