@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,26 +25,26 @@ from tokenizers.pre_tokenizers import Sequence as PartsByWhiteSpace
 from tidemark.llm.storage import written
 from tidemark.llm.text_arrays import text_slices
 
-#: A task forgets its encoded words when it holds this many of them.
-CACHED_WORDS = 1_000_000
-#: Characters of a text that are split into words at once.
+#: A task forgets its encoded parts when it holds this many of them.
+CACHED_PARTS = 1_000_000
+#: Characters of a text that are encoded at once.
 STRETCH = 1 << 20
 #: Bytes of token ids that are passed on at once.
 BATCH_BYTES = 1 << 22
 
 
-class WordEncoder:
+class PartEncoder:
     """Ids of texts for a vocabulary that drops white space and marks the last token of each part of a text.
 
-    White space always ends a part, so words can be encoded apart. Most are cut further, where the
-    vocabulary's own split pattern cuts them: parts recur far more often than words. The parts that a text
-    brings anew are encoded in one call and told apart by their marked tokens.
+    Most texts are cut into parts here, as the vocabulary's own split pattern cuts them. Parts recur, so each is
+    encoded once. Those that a text brings anew are encoded in one call and told apart by their marked tokens.
     """
 
-    # The split pattern for lower-case text of the first 256 characters, in which nothing composes.
+    # Characters that never compose with each other, and the split pattern for lower-case text of them.
+    unusual = re.compile("[^\x00-\xff‐-‧€]")
     letters, digits = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾"
-    parts = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^ \t-\r\x85\xa0{letters}{digits}]+")
-    # A part ends behind such punctuation too: texts without white space are cut there.
+    parts = re.compile(rf"[{letters}]+|'(?:[stmd]|re|ve|ll)|[{digits}]|[^ \t-\r\x85\xa0{letters}{digits}]+")
+    # A part ends behind such punctuation too: words without white space are cut there.
     clauses = re.compile("(?<=[。、，！？])(?=[ぁ-ゖァ-ヺ一-鿿])")
 
     def __init__(self, vocabulary: str):
@@ -56,47 +57,51 @@ class WordEncoder:
         tokens = self.library.get_vocab()
         self.last = np.zeros(max(tokens.values()) + 1, bool)
         self.last[[number for token, number in tokens.items() if token.endswith("</w>")]] = True
-        self.of_word: dict[str, bytes] = {}
         self.of_part: dict[str, bytes] = {}
+        self.of_word: dict[str, bytes] = {}
 
-    def by_library(self, text: str) -> np.ndarray:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
+    def is_unusual(self, text: str) -> bool:
+        return self.unusual.search(text) is not None or any(token in text for token in self.special)
 
-    def learn(self, words: set[str]) -> None:
-        """Encode words that are not known yet."""
-        cut = {}
-        for word in words:
-            if max(word, default="") < "\u0100" and not any(token in word for token in self.special):
-                cut[word] = self.parts.findall(word.lower())
-            else:
-                self.of_word[word] = b"".join(self.by_library(x).tobytes() for x in self.clauses.split(word))
-        new = list({part for parts in cut.values() for part in parts if part not in self.of_part})
-        ids = np.array(self.merges.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
-        data, ends = ids.tobytes(), (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
-        self.of_part.update((part, data[at:end]) for part, at, end in zip(new, [0, *ends], ends, strict=False))
-        self.of_word.update((word, b"".join(map(self.of_part.__getitem__, parts))) for word, parts in cut.items())
+    def usual(self, text: str) -> bytes:
+        parts = self.parts.findall(text.lower())
+        if new := list(set(parts).difference(self.of_part)):
+            ids = np.array(self.merges.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
+            data, ends = ids.tobytes(), (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+            self.of_part.update((part, data[at:end]) for part, at, end in zip(new, [0, *ends], ends, strict=False))
+        return b"".join(map(self.of_part.__getitem__, parts))
+
+    def word(self, word: str) -> bytes:
+        found = self.of_word.get(word)
+        if found is None:
+            ids = [self.library.encode(clause, add_special_tokens=False).ids for clause in self.clauses.split(word)]
+            found = self.of_word[word] = b"".join(np.array(x, "<u4").tobytes() for x in ids)
+        return found
 
     def encode(self, text: str) -> bytes:
         """The ids of the text as little-endian unsigned 32-bit integers."""
-        text = text.replace("\n", " ")
         found, at = [], 0
         while at < len(text):
+            if len(self.of_part) + len(self.of_word) > CACHED_PARTS:
+                self.of_part.clear()
+                self.of_word.clear()
             end = text.find(" ", at + STRETCH)
             end = len(text) if end < 0 else end
-            words = text[at:end].split(" ")
-            if len(self.of_word) > CACHED_WORDS:
-                self.of_word.clear()
-                self.of_part.clear()
-            self.learn({word for word in words if word not in self.of_word})
-            found.append(b"".join(map(self.of_word.__getitem__, words)))
+            stretch = text[at:end]
+            if self.is_unusual(stretch):
+                # White space always ends a part, so the words with unusual characters are encoded apart.
+                for unusual, words in groupby(stretch.replace("\n", " ").split(" "), self.is_unusual):
+                    found += map(self.word, words) if unusual else [self.usual(" ".join(words))]
+            else:
+                found.append(self.usual(stretch))
             at = end
         return b"".join(found)
 
 
 @lru_cache(maxsize=1)
-def word_encoder(vocabulary: str) -> WordEncoder:
-    """The encoder of this Python worker, which keeps its words from task to task."""
-    return WordEncoder(vocabulary)
+def part_encoder(vocabulary: str) -> PartEncoder:
+    """The encoder of this Python worker, which keeps its parts from task to task."""
+    return PartEncoder(vocabulary)
 
 
 def binary_pieces(tokens: int, longest: int) -> Iterator[tuple[int, int]]:
@@ -118,7 +123,7 @@ def length_buckets(documents: DataFrame, vocabulary_path: str, end_id: int = 1,
     the document, its `end_id` included), ids (little-endian unsigned 32-bit integers) and sequence_id.
     Sequence ids run from 0 without gaps, bucket by bucket in the order of length, so a batch of
     equal lengths is a range of ids. `vocabulary_path` is a file of the tokenizers library whose
-    vocabulary drops white space and splits words as `WordEncoder.parts` says.
+    vocabulary drops white space and splits words as `PartEncoder.parts` says.
 
     A NULL or empty text is a document of the end id alone. Repeated rows, repeated ids and NULL ids are
     documents each. An empty table gives no sequences. Other columns of `documents` are not read.
@@ -132,7 +137,7 @@ def length_buckets(documents: DataFrame, vocabulary_path: str, end_id: int = 1,
     names = ["doc_id", "start", "length", "doc_tokens", "ids", "task", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = word_encoder(vocabulary)
+        own = part_encoder(vocabulary)
         task = TaskContext.get().partitionId()
         placed: Counter[int] = Counter()
         rows: list[tuple] = []
