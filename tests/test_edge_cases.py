@@ -11,8 +11,8 @@ import os
 from pyspark.sql import functions as F
 
 from tidemark.plans import companies, curves, prices, statements, yields
-from tidemark.schemas import LANDED, TREASURY_YIELDS
-from tidemark.streaming.ingest import fold_curves, start_curve_ingest
+from tidemark.schemas import LANDED, TREASURY_CURVES, TREASURY_YIELDS
+from tidemark.streaming.ingest import start_curve_ingest
 from tidemark.warehouse import Warehouse
 
 T0 = dt.datetime(2024, 6, 30, 12, 0)
@@ -172,7 +172,7 @@ def test_snapshot_rerun_replaces_only_that_symbol(spark, scratch):
 
 def test_streamed_observation_leaves_other_series_and_newer_values(spark, scratch):
     day, batch, feed = "2024-01-02", os.path.join(scratch, "batch"), os.path.join(scratch, "feed")
-    wh = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    wh = Warehouse.fresh(spark, "test-edge")
     land(spark, batch, "series_observations", [_obs(10, "DGS2", day, "4.25"), _obs(11, "DGS10", day, "4.00")])
     curves.load_treasury_curves(spark, batch, wh)
     schema = LANDED["series_observations"]
@@ -180,4 +180,4 @@ def test_streamed_observation_leaves_other_series_and_newer_values(spark, scratc
     for row in (newer, older):
         spark.createDataFrame([row], schema).write.mode("append").parquet(feed)
         start_curve_ingest(spark, feed, wh, os.path.join(scratch, "checkpoint")).awaitTermination()
-        assert [(r.DGS2, r.DGS10) for r in fold_curves(wh).collect()] == [(4.25, 4.5)]
+        assert [(r.DGS2, r.DGS10) for r in wh.read(TREASURY_CURVES).collect()] == [(4.25, 4.5)]

@@ -9,13 +9,11 @@ from sqlcheck import assert_same
 from tidemark.plans.curves import LOAD_TREASURY_CURVES_SQL
 from tidemark.plans.prices import LOAD_PRICE_HISTORY_SQL
 from tidemark.plans.statements import SNAPSHOT_FINANCIAL_STATEMENTS_SQL
-from tidemark.schemas import LANDED
+from tidemark.schemas import LANDED, PRICE_DATA, STATEMENT_SNAPSHOTS, TREASURY_CURVES
 from tidemark.sources.landing import landed_path
-from tidemark.streaming.batch_log import BatchLog
+from tidemark.streaming import ingest
 from tidemark.streaming.ingest import (
-    fold_curves,
-    fold_prices,
-    fold_statements,
+    merge_prices,
     start_curve_ingest,
     start_price_ingest,
     start_statement_snapshots,
@@ -30,52 +28,55 @@ def _slices(spark, landing, feed, id_col, n):
 
 
 @pytest.mark.parametrize(
-    "feed,id_col,start,fold,sql",
+    "feed,id_col,start,table,sql",
     [
-        ("bar_batches", "batch_id", start_price_ingest, fold_prices, LOAD_PRICE_HISTORY_SQL),
-        ("series_observations", "obs_id", start_curve_ingest, fold_curves, LOAD_TREASURY_CURVES_SQL),
-        ("statement_docs", "doc_id", start_statement_snapshots, fold_statements, SNAPSHOT_FINANCIAL_STATEMENTS_SQL),
+        ("bar_batches", "batch_id", start_price_ingest, PRICE_DATA, LOAD_PRICE_HISTORY_SQL),
+        ("series_observations", "obs_id", start_curve_ingest, TREASURY_CURVES, LOAD_TREASURY_CURVES_SQL),
+        ("statement_docs", "doc_id", start_statement_snapshots, STATEMENT_SNAPSHOTS, SNAPSHOT_FINANCIAL_STATEMENTS_SQL),
     ],
 )
 @pytest.mark.parametrize("landing", ["tiny", "odd"])
-def test_restarted_stream_equals_batch_load(spark, request, scratch, landing, feed, id_col, start, fold, sql):
+def test_restarted_stream_equals_batch_load(spark, request, scratch, landing, feed, id_col, start, table, sql):
     folder = request.getfixturevalue(landing)
     feed_dir, checkpoint = os.path.join(scratch, "feed"), os.path.join(scratch, "checkpoint")
-    wh = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    wh = Warehouse.fresh(spark, "test-stream")
     parts = _slices(spark, folder, feed, id_col, 3)
     # The slices land out of id order, and the first lands twice: the result must not care.
     parts[2].coalesce(1).write.mode("append").parquet(feed_dir)
     start(spark, feed_dir, wh, checkpoint, max_files_per_trigger=1).awaitTermination()
-    fold(wh)
     parts[0].coalesce(1).write.mode("append").parquet(feed_dir)
     start(spark, feed_dir, wh, checkpoint, max_files_per_trigger=1).awaitTermination()
     parts[1].coalesce(1).write.mode("append").parquet(feed_dir)
     parts[2].coalesce(1).write.mode("append").parquet(feed_dir)
     start(spark, feed_dir, wh, checkpoint).awaitTermination()
-    assert_same(fold(wh), folder, sql)
+    assert_same(wh.read(table), folder, sql)
 
 
 def test_a_crash_between_merge_and_recorded_progress_changes_nothing(spark, tiny, scratch, monkeypatch):
     feed_dir, checkpoint = os.path.join(scratch, "feed"), os.path.join(scratch, "checkpoint")
-    wh = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    wh = Warehouse.fresh(spark, "test-stream")
     spark.read.schema(LANDED["bar_batches"]).parquet(landed_path(tiny, "bar_batches")).write.parquet(feed_dir)
-    start_price_ingest(spark, feed_dir, wh, checkpoint).awaitTermination()
 
-    def crash(self, batches):
-        raise RuntimeError("stopped before the batches were marked")
+    def merged_then_crashed(warehouse, batch):
+        merge_prices(warehouse, batch)
+        raise RuntimeError("stopped before the progress was recorded")
 
     with monkeypatch.context() as patch:
-        patch.setattr(BatchLog, "close", crash)
-        with pytest.raises(RuntimeError, match="before the batches"):
-            fold_prices(wh)
-    log = BatchLog(spark, wh.root, "bar_batches")
-    assert log.open_batches()
-    assert_same(fold_prices(wh), tiny, LOAD_PRICE_HISTORY_SQL)
-    assert not log.open_batches()
+        patch.setattr(ingest, "merge_prices", merged_then_crashed)
+        with pytest.raises(Exception, match="before the progress"):
+            start_price_ingest(spark, feed_dir, wh, checkpoint).awaitTermination()
+    assert wh.read(PRICE_DATA).count()
+    start_price_ingest(spark, feed_dir, wh, checkpoint).awaitTermination()
+    assert_same(wh.read(PRICE_DATA), tiny, LOAD_PRICE_HISTORY_SQL)
 
 
-def test_batches_of_failed_attempts_are_not_folded(spark, scratch):
-    log = BatchLog(spark, scratch, "numbers")
-    spark.range(3).write.parquet(f"{log.folder}/rows-unfinished")
-    log.append(spark.range(2))
-    assert log.read(log.open_batches(), spark.range(0).schema).count() == 2
+def test_a_run_merges_once_however_many_files_landed(spark, tiny, scratch, monkeypatch):
+    feed_dir, checkpoint = os.path.join(scratch, "feed"), os.path.join(scratch, "checkpoint")
+    landed = spark.read.schema(LANDED["bar_batches"]).parquet(landed_path(tiny, "bar_batches"))
+    merges = []
+    monkeypatch.setattr(ingest, "merge_prices", lambda warehouse, batch: merges.append(batch.count()))
+    wh = Warehouse.fresh(spark, "test-stream")
+    for run in range(2):
+        landed.repartition(20).write.mode("append").parquet(feed_dir)
+        start_price_ingest(spark, feed_dir, wh, checkpoint).awaitTermination()
+        assert merges == [landed.count()] * (run + 1)

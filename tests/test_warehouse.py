@@ -82,12 +82,50 @@ def test_insert_ignore_keeps_stored_rows(spark):
     assert table(wh, TICKERS) == [("A", "old", "m", "us", True, "x"), ("C", "c", "m", "us", None, None)]
 
 
-def test_rewrites_leave_no_staging_folders(spark):
-    from tidemark.session import list_names
+def tables(spark, wh):
+    return {row.tableName for row in spark.sql(f"SHOW TABLES IN {wh.database}").collect()}
 
+
+def test_rewrites_leave_one_table_and_no_older_rows(spark):
     wh = Warehouse.fresh(spark, "test-staging")
+    wh.replace(TICKERS, spark.createDataFrame([("A", "a", "m", "us", True, "x")], TICKERS.ddl))
+    size = []
+    for _ in range(3):
+        wh.replace(TICKERS, wh.read(TICKERS).withColumn("name", F.upper("name")))
+        size.append(len(wh.read(TICKERS).inputFiles()))
+        folder = spark.sql(f"DESCRIBE DATABASE {wh.database}").filter("info_name = 'Location'").first()[1]
+        size.append(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).count())
+    assert len(set(size)) == 1
+    assert table(wh, TICKERS) == [("A", "A", "m", "us", True, "x")]
+    assert tables(spark, wh) == {"tickers"}
+    wh.empty(TICKERS)
+    assert table(wh, TICKERS) == []
+
+
+def test_a_failed_last_copy_names_the_staging_table_that_holds_all_rows(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "test-copy")
     rows = spark.createDataFrame([("A", "a", "m", "us", True, "x")], TICKERS.ddl)
     wh.replace(TICKERS, rows)
-    wh.replace(TICKERS, wh.read(TICKERS).withColumn("name", F.upper("name")))
-    assert table(wh, TICKERS) == [("A", "A", "m", "us", True, "x")]
-    assert list_names(spark, f"{wh.root}/_staging") == []
+
+    def fail(self, *args, **kwargs):
+        raise RuntimeError("the copy failed")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_insert", fail)
+        with pytest.raises(RuntimeError) as error:
+            wh.replace(TICKERS, rows.withColumn("name", F.lit("new")))
+    (staging,) = tables(spark, wh) - {"tickers"}
+    assert staging in error.value.__notes__[0]
+    assert [r.name for r in spark.table(f"{wh.database}.{staging}").collect()] == ["new"]
+
+
+def test_tables_are_created_once_and_kept(spark):
+    wh = Warehouse.fresh(spark, "test-ensure")
+    wh.ensure(PRICE_DATA)
+    assert wh.exists("price_data") and table(wh, PRICE_DATA) == []
+    wh.merge(PRICE_DATA, bars(spark, [("A", "2024-01-02", 1.0, 10, 1)]), version="batch_id")
+    wh.ensure(PRICE_DATA)
+    assert len(table(wh, PRICE_DATA)) == 1
+    assert len(table(Warehouse(spark, wh.database), PRICE_DATA)) == 1
+    with pytest.raises(ValueError, match="partitioned"):
+        wh.replace(PRICE_DATA, wh.scan(PRICE_DATA))

@@ -207,16 +207,15 @@ def load_company_details(
 ) -> DataFrame:
     """Upsert ``company_details`` from the details responses, or from those of the requested ``tickers`` only.
 
-    Failed and non-stock responses are skipped; per requested symbol the latest
-    successful response wins and replaces the stored row, NULLs included; stored
-    companies absent from the batch are kept.
+    Failed and non-stock responses are skipped; per requested symbol the latest successful response wins, among
+    those at hand and the one stored, and its row counts as a whole, NULLs included. So a landing folder may be
+    loaded late or twice. Stored companies absent from the batch are kept.
     """
     wh = warehouse or Warehouse.fresh(spark, "companies")
     companies = project_company(spark, landing)
     if tickers is not None:
         companies = companies.filter(F.col("ticker").isin(tickers))
-    wh.merge(COMPANY_DETAILS, latest_per_key(companies, ["ticker"], ["seq"]))
-    return wh.read(COMPANY_DETAILS)
+    return wh.merge(COMPANY_DETAILS, companies, version="seq")
 
 
 def load_batch_ticker_details(
@@ -225,7 +224,7 @@ def load_batch_ticker_details(
     """Upsert the latest details of the listed symbols into ``company_details``.
 
     Without ``tickers``, the list is every symbol of the latest stocks listing run. Symbols without
-    a successful response are skipped; the numbers of listed and loaded symbols are logged.
+    a successful response are skipped, and a stored row gives way to a later response only; the numbers of listed and loaded symbols are logged.
     """
     wh = warehouse or Warehouse.fresh(spark, "companies")
     if tickers is None:
@@ -238,7 +237,7 @@ def load_batch_ticker_details(
     companies = project_company(spark, landing).join(listed, "ticker", "left_semi")
     loaded = Observation("details_load")
     winners = latest_per_key(companies, ["ticker"], ["seq"]).observe(loaded, F.count("*").alias("symbols"))
-    table = wh.merge(COMPANY_DETAILS, winners)
+    table = wh.merge(COMPANY_DETAILS, winners, version="seq")
     log.info("details load: %d symbols listed, %d successful", listed.count(), loaded.get["symbols"])
     return table
 
@@ -253,13 +252,13 @@ def load_ticker_details(
     """Load one symbol's latest details response into ``company_details``.
 
     Fails, leaving the table unchanged, when the type is unsupported or the latest
-    response is missing, failed or not a JSON object. Returns the symbol's row.
+    response is missing, failed or not a JSON object. A stored row of a later response stays. Returns the symbol's row.
     """
     check_detail_type(type)
     wh = warehouse or Warehouse.fresh(spark, "companies")
     d = decode_details(_latest_response(spark, landing, ticker), COMPANY_SOURCE_FIELDS)
     row = d.select(F.col("response_id").alias("seq"), *company_columns(d))
-    wh.merge(COMPANY_DETAILS, row)
+    wh.merge(COMPANY_DETAILS, row, version="seq")
     return wh.read(COMPANY_DETAILS).filter(F.col("ticker") == ticker)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import http_ok, is_json_object, london_date, parses_as_json, snapshot_label, strict_date
 from tidemark.operators.merge import latest_per_key
-from tidemark.schemas import FINANCIAL_REPORTS, STATEMENT_SNAPSHOTS, STATEMENTS
+from tidemark.schemas import FINANCIAL_REPORTS, STATEMENT_REPORTS, STATEMENT_SNAPSHOTS, STATEMENTS
 from tidemark.sources.landing import read_landed
 from tidemark.warehouse import Warehouse
 
@@ -114,8 +114,10 @@ def load_financial_reports(spark: SparkSession, landing: str, warehouse: Warehou
     """Load the figures of income, balance-sheet and cash-flow documents into ``financial_reports``.
 
     Per symbol, statement, period and fiscal date the whole report of the latest document counts, of
-    repeats within it the first. Reports without a valid date, and figures that are no plain decimal
-    number, are stored as the report ``rejected_figures`` and not loaded.
+    repeats within it the first. The reports themselves are kept with their documents' fetch times in
+    ``statement_reports``, so landing folders may be loaded in any order: a later report replaces all
+    figures of an earlier one, and an earlier one replaces nothing. Reports without a valid date, and figures that
+    are no plain decimal number, are stored as the report ``rejected_figures`` and not loaded.
     """
     wh = warehouse or Warehouse.fresh(spark, "reports")
     docs = _docs(spark, landing).filter(
@@ -142,15 +144,19 @@ def load_financial_reports(spark: SparkSession, landing: str, warehouse: Warehou
     )
     keys = ["ticker", "statement", "period", "fiscal_date"]
     latest = latest_per_key(dated.filter(F.col("fiscal_date").isNotNull()), keys, ["fetched_at", "doc_id", "place"])
-    figures = latest.select("doc_id", *keys, "currency", F.inline("figures").alias("item", "text")).filter(
-        ~F.col("item").isin("fiscalDateEnding", "reportedCurrency")
-    )
+
+    def figures(reports: DataFrame) -> DataFrame:
+        rows = reports.select("doc_id", *keys, "currency", F.inline("figures").alias("item", "text"))
+        return rows.filter(~F.col("item").isin("fiscalDateEnding", "reportedCurrency"))
+
     missing = F.col("text").isNull() | (F.col("text") == "None")
     number = F.col("text").rlike(r"^-?\d+(\.\d+)?$")
     undated = dated.filter(F.col("fiscal_date").isNull()).select("doc_id", F.lit("fiscalDateEnding").alias("item"))
-    wh.report("rejected_figures", undated.union(figures.filter(~missing & ~number).select("doc_id", "item")))
+    wh.report("rejected_figures", undated.union(figures(latest).filter(~missing & ~number).select("doc_id", "item")))
+    wh.merge(STATEMENT_REPORTS, latest, version=["fetched_at", "doc_id"])
     value = F.when(~missing, F.col("text").try_cast("double")).alias("value")
-    return wh.merge(FINANCIAL_REPORTS, figures.filter(missing | number).select(*keys, "item", "currency", value))
+    loaded = figures(wh.scan(STATEMENT_REPORTS)).filter(missing | number)
+    return wh.replace(FINANCIAL_REPORTS, loaded.select(*keys, "item", "currency", value))
 
 
 def report_dates(spark: SparkSession, landing: str) -> DataFrame:

@@ -265,6 +265,15 @@ PRICE_REQUESTS = TableSpec(
     keys=("run_id", "ticker", "window_start", "window_end"),
 )
 
+# Whole reports with the document each came from, from which the table of figures is made.
+STATEMENT_REPORTS = TableSpec(
+    "statement_reports",
+    "ticker string, statement string, period string, fiscal_date date, currency string, "
+    "figures array<struct<key: string, value: string>>",
+    keys=("ticker", "statement", "period", "fiscal_date"),
+    hidden={"fetched_at": "timestamp_ntz", "doc_id": "bigint"},
+)
+
 FINANCIAL_REPORTS = TableSpec(
     "financial_reports",
     "ticker string, statement string, period string, fiscal_date date, item string, currency string, value double",
@@ -304,5 +313,8 @@ TABLES = {
         SIC_CODES,
         SIC_TO_NAICS,
         STATEMENT_SNAPSHOTS,
+        FINANCIAL_REPORTS,
+        STATEMENT_REPORTS,
+        PRICE_REQUESTS,
     )
 }

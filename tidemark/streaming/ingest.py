@@ -1,16 +1,16 @@
 """Streamed loads over landed feed files that can stop and restart anywhere.
 
-A load has two halves. A stream reads the Parquet files that a feed lands in a folder, decodes each
-micro-batch and appends its rows to a log in the warehouse. A fold then merges all logged rows that are not
-in the table yet, once per run however many micro-batches there were: no micro-batch rewrites a table.
+A stream reads the Parquet files that a feed lands in a folder and merges each micro-batch into its table:
 
     start_price_ingest(spark, folder, warehouse, checkpoint).awaitTermination()
-    fold_prices(warehouse)
 
-The stream records its progress in a checkpoint folder, so a restart continues with the first file not yet logged.
-A crash before the progress is recorded logs a batch twice, and one before the end of a fold folds it again.
-Neither changes the result: every merge keeps, per key, the row with the greatest landed version. For the
-same reason files may land late, twice or out of order, and no watermark is needed.
+Without further arguments a run takes in all that has landed as one micro-batch and ends, so however many files
+there are, the table is merged once. With ``every`` the stream goes on and merges at that interval.
+
+Spark records the progress in the checkpoint folder, and a restart continues with the first file not yet merged.
+A crash before the progress is recorded merges a batch again. That does not change the result: every merge keeps, per
+key, the row with the greatest landed version. For the same reason files may land late, twice or out of
+order, and no watermark is needed.
 """
 
 from __future__ import annotations
@@ -23,9 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.curves import observed_cells
 from tidemark.plans.prices import price_candidates
-from tidemark.plans.statements import snapshot_candidates
-from tidemark.schemas import CURVE_CELLS, CURVE_SERIES, LANDED, PRICE_DATA, STATEMENT_SNAPSHOTS, TREASURY_CURVES
-from tidemark.streaming.batch_log import BatchLog
+from tidemark.plans.statements import merge_snapshots
+from tidemark.schemas import CURVE_CELLS, CURVE_SERIES, LANDED, PRICE_DATA, TREASURY_CURVES
 from tidemark.warehouse import Warehouse
 
 
@@ -39,44 +38,46 @@ def landed_stream(
     return reader.parquet(folder)
 
 
-#: Feeds that can be streamed, with what turns their landed rows into rows of the log.
-_DECODE = {
-    "bar_batches": price_candidates,
-    "series_observations": observed_cells,
-    "statement_docs": snapshot_candidates,
-}
+def merge_prices(warehouse: Warehouse, batches: DataFrame) -> None:
+    """Upsert the bars of landed batches; a stored bar is replaced only by one from a greater batch id."""
+    warehouse.merge(PRICE_DATA, price_candidates(batches), version="batch_id")
+
+
+def merge_observations(warehouse: Warehouse, observations: DataFrame) -> None:
+    """Merge landed observations into ``treasury_curves``.
+
+    A (series, date) cell takes an observation only when its ``obs_id`` is greater than the stored one. The wide
+    rows of the dates at hand are then rebuilt from all their cells, so an observation never blanks another series.
+    """
+    cells = observed_cells(observations).persist()
+    warehouse.merge(CURVE_CELLS, cells, version="obs_id")
+    touched = cells.select("date", F.year("date").alias("year")).distinct()
+    stored = warehouse.scan(CURVE_CELLS).join(touched, ["year", "date"], "left_semi")
+    wide = stored.groupBy("date").pivot("series_id", CURVE_SERIES).agg(F.max("value"))
+    warehouse.merge(TREASURY_CURVES, wide.select("date", *CURVE_SERIES))
+    cells.unpersist()
 
 
 def _start(
-    spark: SparkSession,
     feed: str,
+    merge: Callable[[Warehouse, DataFrame], object],
+    spark: SparkSession,
     landing_folder: str,
     warehouse: Warehouse,
     checkpoint: str,
     max_files_per_trigger: int | None,
-    available_now: bool,
+    every: str | None,
 ) -> StreamingQuery:
-    log = BatchLog(spark, warehouse.root, feed)
-    stream = landed_stream(spark, landing_folder, feed, max_files_per_trigger)
-
     def run_batch(batch: DataFrame, epoch_id: int) -> None:
-        log.append(_DECODE[feed](batch))
+        # Micro-batches belong to a session of their own, which shares the catalogue.
+        merge(Warehouse(batch.sparkSession, warehouse.database), batch)
 
+    stream = landed_stream(spark, landing_folder, feed, max_files_per_trigger)
     writer = stream.writeStream.queryName(feed).foreachBatch(run_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _fold(warehouse: Warehouse, feed: str, merge: Callable[[DataFrame], object]) -> None:
-    """Merge the feed's logged rows that are not folded yet, then mark them as folded."""
-    spark = warehouse.spark
-    log = BatchLog(spark, warehouse.root, feed)
-    batches = log.open_batches()
-    if batches:
-        merge(log.read(batches, _DECODE[feed](spark.createDataFrame([], LANDED[feed])).schema))
-        log.close(batches)
-
-
 def start_price_ingest(
     spark: SparkSession,
     landing_folder: str,
@@ -84,20 +85,10 @@ def start_price_ingest(
     checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Stream the bars of landed batches into the log that ``fold_prices`` merges."""
-    return _start(spark, "bar_batches", landing_folder, warehouse, checkpoint, max_files_per_trigger, available_now)
-
-
-def fold_prices(warehouse: Warehouse) -> DataFrame:
-    """Upsert the logged bars into ``price_data`` and return it.
-
-    A stored bar is replaced only by one from a greater batch id, so the table equals one batch load of
-    everything logged.
-    """
-    _fold(warehouse, "bar_batches", lambda bars: warehouse.merge(PRICE_DATA, bars, version="batch_id"))
-    return warehouse.read(PRICE_DATA)
+    """Stream the bars of landed batches into ``price_data``, which then equals one batch load of all that landed."""
+    return _start("bar_batches", merge_prices, spark, landing_folder, warehouse, checkpoint, max_files_per_trigger, every)
 
 
 def start_curve_ingest(
@@ -107,30 +98,10 @@ def start_curve_ingest(
     checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Stream landed series observations into the log that ``fold_curves`` merges."""
-    return _start(
-        spark, "series_observations", landing_folder, warehouse, checkpoint, max_files_per_trigger, available_now
-    )
-
-
-def fold_curves(warehouse: Warehouse) -> DataFrame:
-    """Merge the logged observations into ``treasury_curves`` and return it.
-
-    A (series, date) cell takes an observation only when its ``obs_id`` is greater than the stored one. The wide
-    rows of the dates at hand are then rebuilt from all their cells, so an observation never blanks another series.
-    """
-
-    def merge(cells: DataFrame) -> None:
-        warehouse.merge(CURVE_CELLS, cells, version="obs_id")
-        touched = cells.select("date", F.year("date").alias("year")).distinct()
-        stored = warehouse.scan(CURVE_CELLS).join(touched, ["year", "date"], "left_semi")
-        wide = stored.groupBy("date").pivot("series_id", CURVE_SERIES).agg(F.max("value"))
-        warehouse.merge(TREASURY_CURVES, wide.select("date", *CURVE_SERIES))
-
-    _fold(warehouse, "series_observations", merge)
-    return warehouse.read(TREASURY_CURVES)
+    """Stream landed series observations into ``treasury_curves``."""
+    return _start("series_observations", merge_observations, spark, landing_folder, warehouse, checkpoint, max_files_per_trigger, every)
 
 
 def start_statement_snapshots(
@@ -140,18 +111,10 @@ def start_statement_snapshots(
     checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Stream landed statement documents into the log that ``fold_statements`` merges."""
-    return _start(spark, "statement_docs", landing_folder, warehouse, checkpoint, max_files_per_trigger, available_now)
-
-
-def fold_statements(warehouse: Warehouse) -> DataFrame:
-    """Merge the logged documents into the snapshot table and return it.
+    """Stream landed statement documents into the snapshot table.
 
-    Per (statement, London day, symbol) the document with the greatest fetch time, then doc id, is kept. Only
-    the touched (statement, day) partitions are rewritten.
+    Per (statement, London day, symbol) the document with the greatest fetch time, then doc id, is kept.
     """
-    version = ["fetched_at", "doc_id"]
-    _fold(warehouse, "statement_docs", lambda docs: warehouse.merge(STATEMENT_SNAPSHOTS, docs, version=version))
-    return warehouse.read(STATEMENT_SNAPSHOTS)
+    return _start("statement_docs", merge_snapshots, spark, landing_folder, warehouse, checkpoint, max_files_per_trigger, every)

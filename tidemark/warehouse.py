@@ -1,13 +1,12 @@
-"""A folder of keyed Parquet tables, written safely.
+"""Keyed tables in a database of the Spark catalogue.
 
-Each table is a folder of versions. A rewrite of a whole table writes a new version once and then
-adds an empty marker file that names it; the newest marker names the version that is read. So a
-failed job leaves the old rows in place, and a job may read the table that it rewrites. Older versions
-are not removed: jobs that started earlier may still read them.
+Parquet tables have no keys and no MERGE, so a merge joins a batch with the stored rows and writes the outcome.
+Partitioned tables overwrite only the partitions that a batch touches. Spark stages the new files and swaps the
+partitions in when the job has succeeded, so a merge may read what it replaces.
 
-A rewrite of some partitions uses dynamic partition overwrite within the live version. Its commit protocol
-stages the new files itself and swaps partitions in when the job succeeds. A merge reads and overwrites only the
-partitions its batch touches.
+Other tables are rewritten whole, by way of a staging table: a query over the table itself fills it, and
+its rows then overwrite the table. If a job fails before that, the table is as it was. If the last copy fails, the
+staging table stays and holds all rows. One job at a time may write a table.
 """
 
 from __future__ import annotations
@@ -21,18 +20,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.merge import insert_ignore, upsert, upsert_if_newer
 from tidemark.schemas import TABLES, TableSpec
-from tidemark.session import create_file, list_names, new_folder
+from tidemark.session import new_folder
 
 log = logging.getLogger(__name__)
 
-# Table files are zstd-compressed: smaller than the default snappy at similar speed.
-_CODEC = "zstd"
-
-# Aimed at for each task that writes a table of many small partitions.
-_TASK_BYTES = 128 << 20
-
-_MARKER = "_live."
-
 
 def _partition_key(columns: Sequence[str]):
     """One text value per partition: the partition values joined by a separator that
@@ -41,36 +32,36 @@ def _partition_key(columns: Sequence[str]):
 
 
 class Warehouse:
-    """Keyed tables stored as Parquet folders below ``root``."""
+    """The keyed tables of one database. The database is created if it does not exist, below ``folder`` if given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, database: str, folder: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.database = database
+        place = f" LOCATION '{folder}'" if folder else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{place}")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> Warehouse:
-        """A new, empty warehouse below the cluster's shared folder."""
-        return cls(spark, new_folder(spark, label))
-
-    # --- reading ---------------------------------------------------------------
+        """A new, empty database whose files lie below the cluster's shared folder."""
+        folder = new_folder(spark, label)
+        return cls(spark, folder.rsplit("/", 1)[-1].replace("-", "_"), folder)
 
-    def _markers(self, name: str) -> list[str]:
-        return [x for x in list_names(self.spark, f"{self.root}/{name}") if x.startswith(_MARKER)]
+    def name(self, table: str) -> str:
+        return f"`{self.database}`.`{table}`"
 
-    def path(self, name: str) -> str:
-        """The folder of the table's live version."""
-        return f"{self.root}/{name}/{max(self._markers(name)).split('.')[2]}"
+    # --- reading ---------------------------------------------------------------
 
-    def exists(self, name: str) -> bool:
-        return bool(self._markers(name))
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(table))
 
     def scan(self, spec: TableSpec | str) -> DataFrame:
         """All stored columns, hidden ones included; an absent table reads as empty."""
         spec = TABLES[spec] if isinstance(spec, str) else spec
         if not self.exists(spec.name):
             return self.spark.createDataFrame([], spec.stored_schema)
-        df = self.spark.read.schema(spec.stored_schema).parquet(self.path(spec.name))
-        return df.select(*spec.stored_schema.fieldNames())
+        # Streams and other sessions write too; this session may remember files that are gone.
+        self.spark.catalog.refreshTable(self.name(spec.name))
+        return self.spark.table(self.name(spec.name)).select(*spec.stored_schema.fieldNames())
 
     def read(self, spec: TableSpec | str) -> DataFrame:
         """The table with its public columns."""
@@ -79,80 +70,70 @@ class Warehouse:
 
     # --- writing ---------------------------------------------------------------
 
-    def _new_version(self, name: str, write) -> None:
-        """Let ``write(folder)`` write a version, then make it the live one."""
-        version = f"rows-{uuid.uuid4().hex[:12]}"
-        write(f"{self.root}/{name}/{version}")
-        number = max((int(x.split(".")[1]) for x in self._markers(name)), default=0) + 1
-        create_file(self.spark, f"{self.root}/{name}/{_MARKER}{number:010d}.{version}")
+    def ensure(self, spec: TableSpec) -> None:
+        """Create the table, empty, unless it exists."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.stored_schema)
+        parts = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+        # zstd files are smaller than the default's at similar speed.
+        options = "OPTIONS (compression 'zstd', partitionOverwriteMode 'dynamic')"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({columns}) USING parquet {options} {parts}")
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a report of a job as a table of its own, log its size and place, and return it."""
-        path = f"{self.root}/_reports/{name}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
-        stored = self.spark.read.schema(rows.schema).parquet(path)
-        log.info("%s: %d rows in %s", name, stored.count(), path)
+        """Store a report of a job as a table of its own, log its size and name, and return it."""
+        table = self.name(f"{name}_{uuid.uuid4().hex[:12]}")
+        rows.write.saveAsTable(table)
+        stored = self.spark.table(table)
+        log.info("%s: %d rows in %s", name, stored.count(), table)
         return stored
 
-    def _write(self, spec: TableSpec, rows: DataFrame, path: str, only_touched: bool) -> None:
-        layout = [*spec.partition_by, *spec.sort_by]
-        if spec.partition_by and not spec.sort_by:
-            layout = list(dict.fromkeys([*spec.partition_by, *spec.keys]))
-        if layout:
-            # Range-partitioning on (partition, sort or key) columns gives each task a
-            # few neighbouring partitions (few files each), splits a hot partition over
-            # several tasks, and clusters each file by the sort key for row-group skipping.
-            # Tasks are sized by bytes (adaptive execution), except for tables of many
-            # small partitions: there a write's cost follows the number of files, so they
-            # are spread over the session's shuffle partitions, or more for a large volume.
-            if spec.spread_partitions:
-                volume = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-                tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), min(volume // _TASK_BYTES, 100_000))
-                rows = rows.repartitionByRange(tasks, *layout)
-            else:
-                rows = rows.repartitionByRange(*layout)
-            rows = rows.sortWithinPartitions(*layout)
-        writer = rows.write.mode("overwrite").option("compression", _CODEC)
-        if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by).option(
-                "partitionOverwriteMode", "dynamic" if only_touched else "static"
-            )
-        writer.parquet(path)
-
-    def _store(self, spec: TableSpec, rows: DataFrame, only_touched: bool) -> None:
-        """Write ``rows`` as a new version of the table, or over its touched partitions."""
-        if only_touched:
-            # Dynamic partition overwrite stages the new files itself and swaps the
-            # touched partitions in only at job commit, after every task has read its
-            # input, so a merge may read the partitions it replaces.
-            self._write(spec, rows, self.path(spec.name), only_touched=True)
-        else:
-            self._new_version(spec.name, lambda path: self._write(spec, rows, path, only_touched=False))
+    def _laid_out(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Rows grouped and sorted for writing.
+
+        Ranges of (partition, sort or key) columns give each task a few neighbouring partitions, so few files each,
+        split a hot partition over several tasks, and cluster each file by the sort key for row-group skipping.
+        """
+        layout = [*spec.partition_by, *(spec.sort_by or (spec.keys if spec.partition_by else ()))]
+        layout = list(dict.fromkeys(layout))
+        if not layout:
+            return rows
+        if spec.spread_partitions:
+            # Many small partitions: the cost is that of opening files, so adaptive execution must not join the tasks.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            return rows.repartitionByRange(tasks, *layout).sortWithinPartitions(*layout)
+        return rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+
+    def _insert(self, spec: TableSpec, rows: DataFrame, overwrite: bool) -> None:
+        table = self.name(spec.name)
+        rows.select(*self.spark.table(table).columns).write.insertInto(table, overwrite=overwrite)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Make the table hold exactly ``rows``."""
-        self._store(spec, spec.conform(rows), only_touched=False)
+        """Make an unpartitioned table hold exactly ``rows``, which may be a query over the table itself."""
+        if spec.partition_by and self.exists(spec.name):
+            raise ValueError(f"{spec.name} is partitioned: merge into it instead")
+        rows = self._laid_out(spec, spec.conform(rows))
+        if not self.exists(spec.name):
+            self.ensure(spec)
+            self._insert(spec, rows, overwrite=False)
+            return self.read(spec)
+        staging = self.name(f"{spec.name}_staging_{uuid.uuid4().hex[:12]}")
+        rows.write.saveAsTable(staging)
+        try:
+            self._insert(spec, self.spark.table(staging), overwrite=True)
+        except Exception as error:
+            error.add_note(f"The new rows of {self.name(spec.name)} are complete in {staging}.")
+            raise
+        self.spark.sql(f"DROP TABLE {staging}")
         return self.read(spec)
 
-    def drop(self, spec: TableSpec) -> None:
-        """Empty the table: it then holds no rows (``replace`` with nothing)."""
-        self.replace(spec, self.spark.createDataFrame([], spec.stored_schema))
+    def _touched(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
+        """The stored rows in the partitions that ``batch`` touches.
 
-    def _touched(self, spec: TableSpec, batch: DataFrame):
-        """The stored rows in the partitions ``batch`` touches, and whether that is a subset.
-
-        The touched partitions are matched by one IN test on a key built from the
-        partition columns only, so Spark prunes the partition listing with it and the
-        filter stays a hash-set lookup however many partitions a batch touches.
+        They are matched by one IN test on a key built from the partition columns only, so Spark prunes the
+        partition listing with it and the filter stays a hash-set lookup however many partitions a batch touches.
         """
-        stored = self.scan(spec)
-        if not spec.partition_by:
-            return stored, False
         key = _partition_key(spec.partition_by)
         values = [r[0] for r in batch.select(key.alias("_part")).distinct().collect()]
-        if not values:
-            return stored.limit(0), True
-        return stored.filter(key.isin(values)), True
+        return self.scan(spec).filter(key.isin(values) if values else F.lit(False))
 
     def merge(
         self,
@@ -169,11 +150,8 @@ class Warehouse:
         rewritten.
         """
         batch = spec.conform(batch)
-        fresh = not self.exists(spec.name)
-        if fresh:
-            stored, only_touched = self.spark.createDataFrame([], spec.stored_schema), False
-        else:
-            stored, only_touched = self._touched(spec, batch)
+        partitioned = self.exists(spec.name) and bool(spec.partition_by)
+        stored = self._touched(spec, batch) if partitioned else self.scan(spec)
         keys: Sequence[str] = spec.keys
         if how == "upsert" and version is not None:
             merged = upsert_if_newer(stored, batch, keys, version)
@@ -183,19 +161,17 @@ class Warehouse:
             merged = insert_ignore(stored, batch, keys)
         else:
             raise ValueError(f"unknown merge {how!r}")
-        self._store(spec, merged, only_touched)
+        if not partitioned:
+            return self.replace(spec, merged)
+        self._insert(spec, self._laid_out(spec, merged), overwrite=True)
         return self.read(spec)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Add rows without looking at keys (the caller has checked them).
-
-        Appending never deletes stored files: Spark's commit protocol publishes the new
-        files only when the write job succeeds.
-        """
-        if not self.exists(spec.name):
-            return self.replace(spec, rows)
-        writer = spec.conform(rows).write.mode("append").option("compression", _CODEC)
-        if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by)
-        writer.parquet(self.path(spec.name))
+        """Add rows without looking at keys (the caller has checked them)."""
+        self.ensure(spec)
+        self._insert(spec, self._laid_out(spec, spec.conform(rows)), overwrite=False)
         return self.read(spec)
+
+    def empty(self, spec: TableSpec) -> DataFrame:
+        """Leave the table without rows."""
+        return self.replace(spec, self.spark.createDataFrame([], spec.stored_schema))
