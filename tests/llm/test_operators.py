@@ -353,3 +353,68 @@ def test_empty_tables_and_repeated_rows(spark, corpus):
     assert warc.archive_round_trip(pages).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert bit_sliced_search.top_k(vectors, F.col("vec_id") % 100 == 0).count() == 0
+
+
+@pytest.mark.parametrize("space", [" ", "\n", " \n\t", "\xa0"])
+def test_packing_keeps_very_long_runs_of_white_space(space):
+    with open(RANKS, "rb") as file:
+        encoder = packing.WordEncoder(file.read())
+    short, long = (f"a b{space * (n // len(space))}word{space}end" for n in (60_000, 3_000_000))
+    assert encoder.encode(short).tolist() == [*encoder.library.encode_ordinary(short), encoder.end]
+    assert encoder.library.decode(encoder.encode(long)[:-1].tolist()) == long
+
+
+def test_stages_keep_columns_with_the_names_they_use(spark):
+    rows = [(1, "good text here", "a", 1), (2, "good text here", "b", 2), (3, "other words are here", "c", 3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, ROW_HASH string, Score int")
+    kept = simhash.keep_one_of_each_group(table)
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]] and kept.columns == table.columns
+    accepted = toxicity.without_toxic(table, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert sorted(map(tuple, accepted.collect())) == rows and accepted.columns == table.columns
+
+
+def test_toxicity_does_not_depend_on_the_order_of_rows(spark):
+    chance = random.Random(1)
+    rows = [(i, " ".join(chance.choices(["bad", "good", "a", "b", "c"], k=8)), int(i % 3 == 0)) for i in range(300)]
+    found = []
+    for seed in (1, 2):
+        chance.shuffle(rows)
+        table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(seed + 2)
+        found.append(toxicity.train(table.drop("toxic"), table.drop("text"), F.lit(True)))
+    assert found[0].any() and (found[0] == found[1]).all()
+
+
+def test_learning_equals_one_coordinate_at_a_time():
+    """FTRL-proximal as published, over dictionaries."""
+    chance = random.Random(4)
+    examples = [(chance.sample(range(1, 9), 3), chance.randint(0, 1)) for _ in range(60)]
+    z, n = dict.fromkeys(range(9), 0.0), dict.fromkeys(range(9), 0.0)
+
+    def weight(i):
+        penalty = toxicity.L1 if i else 0.0
+        if abs(z[i]) <= penalty:
+            return 0.0
+        return -(z[i] - (penalty if z[i] > 0 else -penalty)) / ((toxicity.SMOOTHING + n[i] ** 0.5) / toxicity.RATE)
+
+    order = np.random.default_rng(0)
+    for _ in range(toxicity.PASSES):
+        for k in order.permutation(len(examples)):
+            at, label = [*examples[k][0], 0], examples[k][1]
+            own = {i: weight(i) for i in at}
+            error = 1 / (1 + np.exp(-sum(own.values()))) - label
+            for i in at:
+                step = ((n[i] + error**2) ** 0.5 - n[i] ** 0.5) / toxicity.RATE
+                z[i] += error - step * own[i]
+                n[i] += error**2
+    found = toxicity.fit([(np.array([*at, 0], np.int32), label) for at, label in examples])
+    assert np.allclose(found[:9], [weight(i) for i in range(9)]) and not found[9:].any()
+
+
+def test_a_fault_in_merging_is_reported_and_repaired(monkeypatch):
+    encoder = sentencepiece_bpe.Encoder(sentencepiece_bpe.read_model(MODEL))
+    assert encoder.encode_checked(["some words"])[1] == [True]
+    encoder.clear()
+    monkeypatch.setattr(encoder, "merge_short", list)
+    assert encoder.encode(["some words"]) != [np.array(encoder.library.encode("some words"), "<u4").tobytes()]
+    ids, right = encoder.encode_checked(["some words"])
+    assert right == [False] and np.frombuffer(ids[0], "<u4").tolist() == encoder.library.encode("some words")

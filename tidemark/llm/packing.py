@@ -31,6 +31,10 @@ BLOCK_TOKENS = 2_000_000
 CACHED_WORDS = 1_000_000
 
 
+#: From this length on a word may hold a run of line feeds that is too long for the library's split.
+LONG_WORD = 50_000
+
+
 class WordEncoder(dict):
     """Byte-level BPE ids of texts, from a file of ranks; maps each word met, with its space, to its ids.
 
@@ -39,25 +43,39 @@ class WordEncoder(dict):
     """
 
     runs = re.compile(r" (?:\s|$)")
+    # Runs of white space that are too long for the library's split.
+    long_runs = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 
     def __init__(self, ranks: bytes):
         super().__init__()
         merges = {b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
         self.library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+        self.unsplit = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=merges, special_tokens={})
         self.end = max(merges.values()) + 1
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = found = array("i", self.library.encode_ordinary(" " + word)).tobytes()
+        ids = self.library.encode_ordinary(" " + word) if len(word) < LONG_WORD else np.concatenate([*self.whole(" " + word)]).tolist()
+        self[word] = found = array("i", ids).tobytes()
         return found
 
+    def whole(self, text: str) -> Iterator[np.ndarray]:
+        """The ids of a text with any white space. The split pattern leaves the last character of a run to the next word."""
+        at = 0
+        for run in self.long_runs.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            yield self.library.encode_to_numpy(text[at : run.start()])
+            yield self.unsplit.encode_to_numpy(text[run.start() : end])
+            at = end
+        yield self.library.encode_to_numpy(text[at:])
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of the text and the end id."""
         if self.runs.search(text):
-            return np.append(self.library.encode_to_numpy(text).astype("<i4"), np.int32(self.end))
+            return np.concatenate([*self.whole(text), [self.end]]).astype("<i4")
         if len(self) > CACHED_WORDS:
             self.clear()
         first, *words = text.split(" ")
-        parts = [self.library.encode_to_numpy(first).astype("<i4").tobytes(), *map(self.__getitem__, words)]
+        parts = [*(x.astype("<i4").tobytes() for x in self.whole(first)), *map(self.__getitem__, words)]
         return np.frombuffer(b"".join([*parts, self.end.to_bytes(4, "little")]), "<i4")
 
 

@@ -119,9 +119,14 @@ class Encoder(dict):
         return found
 
     def encode_checked(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
-        """The ids that the library finds for each whole text, and whether `encode` finds the same."""
-        expected = [array("I", ids).tobytes() for ids in self.library.encode(texts, num_threads=1)]
-        return expected, [a == b for a, b in zip(self.encode(texts), expected)]
+        """The ids of each whole text, and whether the library finds the same; where it does not, its ids count."""
+        found, right = self.encode(texts), []
+        for i, ids in enumerate(self.library.encode(texts, num_threads=1)):
+            expected = array("I", ids).tobytes()
+            right.append(found[i] == expected)
+            if not right[i]:
+                found[i] = expected
+        return found, right
 
 
 @lru_cache(maxsize=1)
@@ -138,9 +143,10 @@ def read_model(path: str) -> bytes:
 def encode_and_decode(documents: DataFrame, model_path: str) -> DataFrame:
     """Encode each whole text with begin and end ids, and decode the ids again.
 
-    Returns doc_id, n_tokens, ids (array<int>), decoded, matches_library (merging the parts of
-    the text gave the same ids as the sentencepiece library, whose ids are returned). A NULL or empty text has
-    only the begin and end ids. Repeated rows are encoded each; other columns are ignored.
+    Returns doc_id, n_tokens, ids (array<int>), decoded, matches_library (the sentencepiece library finds the
+    same ids for the whole text; it does for every valid text and model, so false
+    tells of a fault, and the library's ids stand in for the wrong ones). A NULL or empty
+    text has only the begin and end ids. Repeated rows are encoded each; other columns are ignored.
     The model is read once on the driver (under a megabyte) and sent to the tasks.
     """
     model = read_model(model_path)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.storage import written
+from tidemark.llm.storage import free_name, written
 from tidemark.llm.text_arrays import is_space, text_bytes, text_slices, word_spans
 
 SHINGLE_WORDS = 3
@@ -226,8 +226,9 @@ def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
 
     Rows without a doc_id come after all others. Among rows that share an id a hash of the whole row decides.
     """
-    tied = documents.withColumn("row_hash", F.xxhash64(*documents.columns))
-    own = written(fingerprints(tied.select("doc_id", "row_hash", "text")), "fingerprints")
+    name = free_name(documents, "row_hash")
+    tied = documents.withColumn(name, F.xxhash64(*documents.columns))
+    own = written(fingerprints(tied.select("doc_id", F.col(name).alias("row_hash"), "text")), "fingerprints")
     row = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), F.col("row_hash"))
     found = own.join(shared_groups(own, row), "fingerprint")
     # Fewer documents go than stay, so the ones that go are the smaller side of the join.
@@ -235,9 +236,9 @@ def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
     gone = written(keys.where("not first or rows > 1"), "gone")
 
     def same(other: DataFrame) -> Column:
-        return tied["doc_id"].eqNullSafe(other["doc_id"]) & (tied["row_hash"] == other["row_hash"])
+        return tied["doc_id"].eqNullSafe(other["doc_id"]) & (tied[name] == other["row_hash"])
 
     # Of wholly equal rows all go at first, and one comes back.
     equal = gone.where("first")
-    back = tied.join(equal, same(equal), "left_semi").dropDuplicates(["doc_id", "row_hash"])
-    return tied.join(gone, same(gone), "left_anti").union(back).drop("row_hash")
+    back = tied.join(equal, same(equal), "left_semi").dropDuplicates(["doc_id", name])
+    return tied.join(gone, same(gone), "left_anti").union(back).drop(name)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tidemark.llm.storage import free_name
 from tidemark.llm.text_arrays import byte_span_hashes, mix, text_bytes, text_slices, word_spans
 
 #: Number of hashed coordinates is 2 to this power; coordinate 0 is the bias.
@@ -89,19 +90,24 @@ def train(documents: DataFrame, labels: DataFrame, may_learn: Column) -> np.ndar
     )
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    def run(table: pa.Table) -> pa.Table:
-        examples = []
-        for batch in text_slices(iter(table.to_batches())):
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct coordinates of each text in place of the text, which may be long."""
+        for batch in text_slices(batches):
             text, coordinates = distinct(*features(batch.column("text")))
-            cuts = np.searchsorted(text, np.arange(1, len(batch)))
-            for own, label in zip(np.split(coordinates, cuts), batch.column("toxic").to_pylist()):
-                examples.append((np.append(own, 0).astype(np.int32), label))
-        found = fit(examples)
+            own = np.split(coordinates.astype("<i4"), np.searchsorted(text, np.arange(1, len(batch))))
+            columns = [batch.column("doc_id"), batch.column("toxic"), pa.array([x.tobytes() for x in own], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "toxic", "coordinates"])
+
+    def run(table: pa.Table) -> pa.Table:
+        # Rows arrive in any order, and what is learnt depends on it.
+        rows = sorted(zip(*(table.column(x).to_pylist() for x in ("doc_id", "coordinates", "toxic"))))
+        found = fit([(np.append(np.frombuffer(own, "<i4"), 0).astype(np.int32), label) for _, own, label in rows])
         at = np.flatnonzero(found)
         return pa.table({"coordinate": at, "weight": found[at]})
 
     # The method learns from one row after the other, so the bounded sample is one group.
-    learnt = rows.select("toxic", "text").groupBy().applyInArrow(run, "coordinate bigint, weight double")
+    examples = rows.select("doc_id", "toxic", "text").mapInArrow(hashed, "doc_id bigint, toxic int, coordinates binary")
+    learnt = examples.groupBy().applyInArrow(run, "coordinate bigint, weight double")
     weights = np.zeros(1 << COORDINATE_BITS, np.float32)
     for row in learnt.collect():  # at most one row per coordinate
         weights[row.coordinate] = row.weight
@@ -150,8 +156,6 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below `THRESHOLD`, with their columns as they were."""
-    name = "score"
-    while name in documents.columns:
-        name += "_"
+    name = free_name(documents, "score")
     weights = train(documents, labels, ~held_out(F.col("doc_id")))
     return score(documents, weights, name).where(F.col(name) < THRESHOLD).drop(name)
