@@ -136,6 +136,12 @@ def best_fit_decreasing(sizes: list[int], length: int) -> list[list[int]]:
     return packed
 
 
+def _lists(rows: tuple[np.ndarray, ...]) -> pa.ListArray:
+    """A list of 32-bit integers for each row."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows).astype(np.int32)))
+
+
 SCHEMA = (
     "input_ids array<int>, cu_seqlens array<int>, position_ids array<int>, doc_ids array<bigint>, "
     "piece_starts array<bigint>"
@@ -168,9 +174,10 @@ def pack_documents(documents: DataFrame, ranks_path: str, length: int = 4096) ->
                 starts[ends[ends < length]] = ends[ends < length]
                 positions = np.arange(length) - np.maximum.accumulate(starts)
                 out.append((ids, ends, positions, [x[0] for x in own], [x[1] for x in own]))
-            kinds = [pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+            ids, ends, positions, doc_ids, starts = zip(*out)
+            columns = [*(_lists(x) for x in (ids, ends, positions)), *(pa.array(x, pa.list_(pa.int64())) for x in (doc_ids, starts))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, pa.list_(kind)) for x, kind in zip(zip(*out), kinds)],
+                columns,
                 names=["input_ids", "cu_seqlens", "position_ids", "doc_ids", "piece_starts"],
             )
 
