@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from tidemark.plans import classification, companies, comparisons, curves, prices, statements, tickers, yields
+from tidemark.plans import classification, companies, comparisons, curves, prices, research, statements, tickers, yields
 from tidemark.schemas import COMPANY_DETAILS, LANDED, TREASURY_CURVES
 from tidemark.warehouse import Warehouse
 
@@ -267,3 +267,83 @@ def test_a_whole_report_counts_however_documents_arrive(spark, scratch, order):
     rejected = [r.tableName for r in spark.sql(f"SHOW TABLES IN {wh.database} LIKE 'rejected_figures*'").collect()]
     reported = {tuple(r) for name in rejected for r in spark.table(f"{wh.database}.{name}").collect()}
     assert reported == {(3, "odd"), (3, "fiscalDateEnding")}
+
+
+# --- restatements, plans, listings and research ---
+
+
+def test_restatements_compare_each_bar_with_the_one_before(spark, scratch):
+    again = bars(3, "A", (0, 1.0), (1, 9.0), (1, 2.0))
+    land(spark, scratch, "bar_batches", [
+        bars(1, "A", (0, 1.0), (1, 1.0)), bars(2, "A", (0, 1.5)), again, again, bars(4, "a", (0, 7.0)), bars(5, "A", (0, 8.0), status="failed"),
+    ])
+    found = prices.price_restatements(spark, scratch).select("ticker", "date", "batch_id", "old_close", "new_close", "old_volume")
+    at = [dt.datetime(2024, 6, 3, 4), dt.datetime(2024, 6, 4, 4)]
+    assert rows_of(found) == [("A", at[0], 2, 1.0, 1.5, 5), ("A", at[0], 3, 1.5, 1.0, 5), ("A", at[1], 3, 1.0, 2.0, 5)]
+
+
+def listing(number, run, *symbols, market="stocks", status="ok"):
+    """A page of (symbol, name) records."""
+    records = [{"ticker": s, "name": n, "market": market, "active": s != "OFF"} for s, n in symbols]
+    return (number, run, market, 1, status, T0, json.dumps({"results": records}))
+
+
+def test_fetch_plan_holds_the_weekdays_that_no_batch_covers(spark, scratch):
+    land(spark, scratch, "symbol_pages", [listing(1, 1, ("A", "a"), ("NEW", "n"), ("OFF", "o"), ("ALL", "x"))])
+    day = dt.date
+    land(spark, scratch, "bar_batches", [
+        bars(1, "A", window=(day(2020, 1, 1), day(2024, 5, 24))),  # up to a Friday
+        bars(2, "A", window=(day(2024, 6, 1), day(2024, 6, 2))),  # a weekend only
+        bars(3, "A", window=(day(2024, 6, 6), day(2024, 6, 6))), bars(4, "A", window=(day(2024, 6, 3), day(2024, 6, 3)), status="failed"),
+        bars(5, "ALL", window=(day(2022, 1, 1), day(2024, 6, 7))), bars(6, "a", window=(day(2022, 1, 1), day(2024, 6, 9))),
+    ])
+    assert rows_of(prices.plan_price_fetch(spark, scratch)) == [  # up to Sunday, June 9th
+        ("A", day(2024, 5, 27), day(2024, 6, 5), 8), ("A", day(2024, 6, 7), day(2024, 6, 7), 1), ("NEW", day(2022, 6, 9), day(2024, 6, 7), 522),
+    ]
+
+
+def test_listing_changes_between_neighbouring_runs(spark, scratch):
+    land(spark, scratch, "symbol_pages", [
+        listing(1, 1, ("A", "a"), ("GONE", "g"), ("SAME", "s")), listing(2, 3, ("A", "old"), ("SAME", "s"), ("NEW", None), ("A", "b")),
+        listing(3, 5, ("A", "b"), ("SAME", "s")), listing(4, 5, ("NEW", None), status="failed"), listing(5, 9, ("I:X", "x"), market="indices"),
+    ])
+    assert rows_of(tickers.listing_changes(spark, scratch)) == sorted([
+        ("stocks", 3, "A", "changed", ["name"], True), ("stocks", 3, "GONE", "removed", None, True),
+        ("stocks", 3, "NEW", "added", None, True), ("stocks", 5, "NEW", "removed", None, False),
+    ], key=repr)
+
+
+def test_beta_of_a_stock_that_moves_twice_as_much(spark, scratch):
+    land(spark, scratch, "bar_batches", [
+        bars(1, "I:QMX100", (0, 100.0), (1, 110.0), (2, 99.0), (4, 99.0)), bars(2, "TWICE", (0, 100.0), (1, 120.0), (2, 96.0), (3, 5.0)),
+        bars(3, "FLAT", (0, 2.0), (1, 2.0), (2, 2.0)), bars(4, "SHORT", (1, 2.0), (2, 3.0)), bars(5, "NONE", (1, 2.0)),
+    ])
+    found = {r.ticker: (r.returns, r.beta and round(r.beta, 5), r.correlation and round(r.correlation, 5)) for r in research.stock_betas(spark, scratch).collect()}
+    assert found == {"TWICE": (2, 2.0, 1.0), "FLAT": (2, 0.0, None), "SHORT": (1, None, None)}
+
+
+def test_valuation_needs_four_quarters_in_one_currency(spark, scratch):
+    def reports(number, ticker, statement, *quarters):
+        return (number, ticker, statement, T0, 200, json.dumps({"quarterlyReports": [report(day, **figures) for day, figures in quarters]}))
+
+    days = ["2024-03-31", "2023-12-31", "2023-09-30", "2023-06-30", "2023-03-31"]
+    income = [(day, {"totalRevenue": "100", "netIncome": "10"}) for day in days]
+    land(spark, scratch, "statement_docs", [
+        reports(1, "A", "INCOME_STATEMENT", *income), reports(2, "A", "BALANCE_SHEET", (days[0], {"totalShareholderEquity": "50"})),
+        reports(3, "GAP", "INCOME_STATEMENT", *income[:3], income[4]), reports(4, "LOSS", "INCOME_STATEMENT", *[(d, {"totalRevenue": "5", "netIncome": "-1"}) for d in days]),
+    ])
+    land(spark, scratch, "detail_responses", [detail(1, "A", name="a", market_cap=400.0, currency_name="usd"), detail(2, "LOSS", market_cap=1.0, currency_name="eur")])
+    day = dt.date(2024, 3, 31)
+    assert rows_of(research.company_valuation(spark, scratch)) == sorted([
+        ("A", "a", day, "USD", 400.0, 40.0, 50.0, 400, 0.1, 10.0, 8.0), ("GAP", None, day, "USD", None, None, None, None, None, None, None),
+        ("LOSS", None, day, "USD", 20.0, -4.0, None, 1, -0.2, None, None),
+    ], key=repr)
+
+
+def test_momentum_ranks_by_past_and_measures_the_next_month(spark, scratch):
+    # Closes in June, July and August; day 0 is June 3rd.
+    land(spark, scratch, "bar_batches", [
+        bars(1, "DOWN", (0, 50.0), (1, 10.0), (40, 5.0), (70, 10.0)), bars(2, "UP", (0, 10.0), (40, 20.0)), bars(3, "I:X", (0, 1.0), (40, 2.0)),
+    ])
+    july, august = dt.date(2024, 7, 1), dt.date(2024, 8, 1)
+    assert rows_of(research.momentum_portfolios(spark, scratch, months=1)) == [(july, 1, 1, 1.0), (july, 2, 1, None), (august, 1, 1, None)]

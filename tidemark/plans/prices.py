@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (
@@ -27,7 +27,8 @@ from tidemark.functions.columns import (
     utc_midnight,
 )
 from tidemark.operators.merge import latest_per_key
-from tidemark.schemas import PRICE_DATA, PRICE_REQUESTS
+from tidemark.plans.tickers import latest_symbols
+from tidemark.schemas import PRICE_DATA, PRICE_FETCH_PLAN, PRICE_REQUESTS
 from tidemark.sources.landing import read_landed
 from tidemark.sources.payloads import bar_rows, decode_symbol_pages
 from tidemark.warehouse import Warehouse
@@ -134,6 +135,12 @@ def flatten_bars(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def _price_columns() -> list[Column]:
+    """The columns of ``price_data`` from the fields of a bar."""
+    prices = [F.col(c).cast("float").alias(c) for c in ("open", "high", "low", "close")]
+    return [F.col("ticker"), epoch_ms_to_utc("timestamp").alias("date"), *prices, round_to_long("volume").alias("volume")]
+
+
 def price_candidates(batches: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Price rows of the bars of ok batches, before choosing a winner per key:
     ticker, bar time as zoneless UTC, OHLC as float, volume rounded half to even,
@@ -146,16 +153,7 @@ def price_candidates(batches: DataFrame, observation: Observation | None = None)
         bars = bars.observe(
             observation, F.count(F.lit(1)).alias("bars"), F.count_if(unkeyed).alias("rejected")
         )
-    return bars.filter(~unkeyed).select(
-        "ticker",
-        epoch_ms_to_utc("timestamp").alias("date"),
-        F.col("open").cast("float").alias("open"),
-        F.col("high").cast("float").alias("high"),
-        F.col("low").cast("float").alias("low"),
-        F.col("close").cast("float").alias("close"),
-        round_to_long("volume").alias("volume"),
-        "batch_id",
-    )
+    return bars.filter(~unkeyed).select(*_price_columns(), "batch_id")
 
 
 def rejected_bars(batches: DataFrame) -> DataFrame:
@@ -369,3 +367,64 @@ def pending_symbols(
         & ((F.col("status") == "ok") | (F.col("attempts") >= 3))
     ).select("ticker", "window_start", "window_end").distinct()
     return requests.join(done, ["ticker", "window_start", "window_end"], "left_anti")
+
+
+def price_restatements(spark: SparkSession, landing: str) -> DataFrame:
+    """Every bar whose prices or volume differ from the bar of the same symbol and time in the batch before.
+
+    ``price_data`` keeps the newest bar only; this lists what the vendor changed, and when. Of a bar time that a
+    batch lists twice the last bar counts.
+    """
+    batches = read_landed(spark, landing, "bar_batches").filter((F.col("status") == "ok") & F.col("bars").isNotNull())
+    placed = batches.withColumn("bars", F.transform("bars", lambda bar, place: bar.withField("place", place)))
+    bars = bar_rows(placed, "fetched_at").filter(F.col("ticker").isNotNull() & F.col("timestamp").isNotNull())
+    bars = bars.select(*_price_columns(), "batch_id", "fetched_at", "place")
+    landed = latest_per_key(bars, ["ticker", "date", "batch_id"], ["place"])
+    # A window holds the batches that brought one bar, a handful.
+    in_order = Window.partitionBy("ticker", "date").orderBy("batch_id")
+    values = F.struct("open", "high", "low", "close", "volume")
+    compared = landed.withColumn("old", F.lag(values).over(in_order))
+    return compared.filter(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(values)).select(
+        "ticker", "date", "batch_id", "fetched_at", F.col("old.close").alias("old_close"), F.col("close").alias("new_close"),
+        F.col("old.volume").alias("old_volume"), F.col("volume").alias("new_volume"),
+    )
+
+
+def _weekday_number(day: Column, last: int) -> Column:
+    """Number of a Monday to Friday, counted without gaps; a weekend counts as the weekday ``last`` (4: before, 5: after)."""
+    days = F.datediff(day, F.lit(dt.date(1970, 1, 5)))  # a Monday
+    return F.floor(days / 7) * 5 + F.least(F.pmod(days, F.lit(7)), F.lit(last))
+
+
+def _weekday(number: Column) -> Column:
+    days = F.floor(number / 5) * 7 + F.pmod(number, F.lit(5))
+    return F.date_add(F.lit(dt.date(1970, 1, 5)), days.cast("int"))
+
+
+def plan_price_fetch(
+    spark: SparkSession, landing: str, as_of: dt.date | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Plan the next fetch: for each active stock the windows of the last two years that no successful batch covers.
+
+    Days are Mondays to Fridays up to ``as_of`` (default: the last day any batch asked for). Windows only separated by
+    fetched weekends are one. The plan replaces the table ``price_fetch_plan``.
+    """
+    wh = warehouse or Warehouse.fresh(spark, "plan")
+    batches = read_landed(spark, landing, "bar_batches")
+    as_of = as_of or batches.agg(F.max("window_end")).first()[0]
+    end = F.lit(as_of).cast("date")
+    first, last = _weekday_number(F.add_months(end, -24), 5), _weekday_number(end, 4)
+    stocks = latest_symbols(spark, landing).filter((F.col("market") == "stocks") & F.col("active")).select("ticker")
+    fetched = batches.filter(F.col("status") == "ok").join(stocks, "ticker", "left_semi").select(
+        "ticker", F.greatest(_weekday_number(F.col("window_start"), 5), first).alias("start"),
+        F.least(_weekday_number(F.col("window_end"), 4), last).alias("end"),
+    ).filter("start <= end").distinct()
+    # Each period is closed by a day before and a day after it, between which the gaps lie.
+    edges = F.array(first - 1, last + 1)
+    covered = fetched.union(stocks.select("ticker", F.explode(edges).alias("start")).select("ticker", "start", "start"))
+    before = Window.partitionBy("ticker").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = covered.withColumn("before", F.max("end").over(before)).withColumn("days", F.col("start") - F.col("before") - 1)
+    plan = gaps.filter("days > 0").select(
+        "ticker", _weekday(F.col("before") + 1).alias("window_start"), _weekday(F.col("start") - 1).alias("window_end"), "days"
+    )
+    return wh.replace(PRICE_FETCH_PLAN, plan)

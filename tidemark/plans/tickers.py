@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_json_object
@@ -18,7 +18,7 @@ from tidemark.schemas import TICKERS
 from tidemark.session import new_folder
 from tidemark.sources.files import write_csv_table
 from tidemark.sources.landing import read_landed
-from tidemark.sources.payloads import decode_symbol_pages
+from tidemark.sources.payloads import SYMBOL_PAGE, decode_symbol_pages
 from tidemark.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,6 +77,41 @@ def _latest_record(records: DataFrame) -> DataFrame:
     return latest_per_key(records.select("page_id", *_FIELDS), ["ticker"], ["page_id"]).select(*_FIELDS)
 
 
+def latest_symbols(spark: SparkSession, landing: str) -> DataFrame:
+    """The latest record of every symbol over all listing runs: the rows of ``tickers`` after an upsert of all."""
+    return _latest_record(symbol_records(spark, landing))
+
+
+def listing_changes(spark: SparkSession, landing: str) -> DataFrame:
+    """Symbols that a listing run of a market added, removed or altered against the run before.
+
+    ``certain`` is false where a page of either run failed, so that symbols may only seem to be missing.
+    """
+    pages = read_landed(spark, landing, "symbol_pages")
+    read = (F.col("status") == "ok") & F.coalesce(is_json_object("body"), F.lit(False))
+    runs = pages.groupBy("market", "run_id").agg(F.min(F.coalesce(read, F.lit(False))).alias("whole"))
+    in_order = Window.partitionBy("market").orderBy("run_id")  # a row per run
+    runs = runs.select(
+        "market", "run_id", F.lead("run_id").over(in_order).alias("next_run"), F.lag("run_id").over(in_order).alias("earlier_run"),
+        (F.col("whole") & F.lag("whole").over(in_order)).alias("certain"),
+    )
+    parsed = pages.filter(read).select("market", "run_id", "page_id", F.from_json("body", SYMBOL_PAGE)["results"].alias("_r"))
+    listed = parsed.select("market", "run_id", "page_id", F.posexplode("_r").alias("place", "_r"))
+    values = ["name", "locale", "active", "source_feed"]
+    listed = listed.select("market", "run_id", "page_id", "place", *[F.col(f"_r.{c}").alias(c) for c in ("ticker", *values)])
+    state = latest_per_key(listed.filter("ticker is not null"), ["market", "run_id", "ticker"], ["page_id", "place"])
+    state = state.select("market", "run_id", "ticker", F.struct(*values).alias("record")).join(runs, ["market", "run_id"])
+    key = ["market", "run_id", "ticker"]
+    new = state.filter("earlier_run is not null").select(*key, F.col("record").alias("new"))
+    old = state.filter("next_run is not null").select("market", F.col("next_run").alias("run_id"), "ticker", F.col("record").alias("old"))
+    differ = [F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in values]
+    both = F.col("new").isNotNull() & F.col("old").isNotNull()
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    found = new.join(old, key, "full").withColumn("changed_fields", F.when(both, F.array_compact(F.array(*differ))))
+    found = found.filter(~both | (F.size("changed_fields") > 0)).join(runs.select("market", "run_id", "certain"), ["market", "run_id"])
+    return found.select(*key, change.alias("change"), "changed_fields", "certain")
+
+
 def src_ticker_list(
     spark: SparkSession,
     landing: str,
@@ -127,7 +162,7 @@ def upsert_tickers(spark: SparkSession, landing: str, warehouse: Warehouse | Non
     inserted, known ones take the attributes of their latest record (NULLs included);
     nothing is deleted and no cap applies."""
     wh = warehouse or Warehouse.fresh(spark, "tickers")
-    return wh.merge(TICKERS, _latest_record(symbol_records(spark, landing)))
+    return wh.merge(TICKERS, latest_symbols(spark, landing))
 
 
 def list_indices(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -265,6 +265,12 @@ PRICE_REQUESTS = TableSpec(
     keys=("run_id", "ticker", "window_start", "window_end"),
 )
 
+PRICE_FETCH_PLAN = TableSpec(
+    "price_fetch_plan",
+    "ticker string, window_start date, window_end date, days bigint",
+    keys=("ticker", "window_start"),
+)
+
 # Whole reports with the document each came from, from which the table of figures is made.
 STATEMENT_REPORTS = TableSpec(
     "statement_reports",
@@ -316,5 +322,6 @@ TABLES = {
         FINANCIAL_REPORTS,
         STATEMENT_REPORTS,
         PRICE_REQUESTS,
+        PRICE_FETCH_PLAN,
     )
 }
