@@ -20,6 +20,8 @@ from pyspark.sql.types import StructField, StructType
 
 #: Cells of a sketch that are merged together.
 CELLS = 1 << 16
+#: Keys that a task counts at once; sorting them takes some 50 bytes each.
+HELD_KEYS = 1_500_000
 #: An anchor estimated to occur this often is dealt by its document too.
 COMMON = 200
 #: Largest sketch: 2 rows of 2**29 cells, of which 64 MB bitmaps are sent to the tasks. In a larger corpus more
@@ -93,7 +95,7 @@ def count_anchors(
         for batch in slices(batches):
             held.append(anchors(batch))
             size += len(held[-1])
-            if size > 4_000_000:
+            if size > HELD_KEYS:
                 yield from blocks()
                 held, size = [], 0
         if size:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
+from xxhash import xxh64_intdigest
 
 from tidemark.llm.storage import free_name
 from tidemark.llm.text_arrays import byte_span_hashes, mix, text_bytes, text_slices, word_spans
@@ -95,13 +96,16 @@ def train(documents: DataFrame, labels: DataFrame, may_learn: Column) -> np.ndar
         for batch in text_slices(batches):
             text, coordinates = distinct(*features(batch.column("text")))
             own = np.split(coordinates.astype("<i4"), np.searchsorted(text, np.arange(1, len(batch))))
-            columns = [batch.column("doc_id"), batch.column("toxic"), pa.array([x.tobytes() for x in own], pa.binary())]
+            own = [x.tobytes() + bytes(4) for x in own]  # with the bias
+            columns = [batch.column("doc_id"), batch.column("toxic"), pa.array(own, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "toxic", "coordinates"])
 
     def run(table: pa.Table) -> pa.Table:
+        examples = [np.frombuffer(x.as_buffer(), "<i4") for x in table.column("coordinates")]
+        labels = table.column("toxic").to_pylist()
         # Rows arrive in any order, and what is learnt depends on it.
-        rows = sorted(zip(*(table.column(x).to_pylist() for x in ("doc_id", "coordinates", "toxic"))))
-        found = fit([(np.append(np.frombuffer(own, "<i4"), 0).astype(np.int32), label) for _, own, label in rows])
+        ties = [(doc_id, label, xxh64_intdigest(own)) for doc_id, label, own in zip(table.column("doc_id").to_pylist(), labels, examples)]
+        found = fit([(examples[i], labels[i]) for i in sorted(range(len(ties)), key=ties.__getitem__)])
         at = np.flatnonzero(found)
         return pa.table({"coordinate": at, "weight": found[at]})
 
