@@ -205,7 +205,13 @@ def test_toxicity_is_learnt_from_the_labels_outside_the_held_out_third(spark):
     assert {x.doc_id for x in kept.collect()} == {i for i, x in found.items() if not x.predicted}
 
 
-def test_repeated_words_go_and_first_ones_stay(spark, corpus):
+@pytest.fixture(params=[repeats.MAX_BITS, 0], ids=["sketch", "full sketch"])
+def sketch_size(request, monkeypatch):
+    """Once with the usual sketch, once as in a corpus that fills the largest one."""
+    monkeypatch.setattr(repeats, "MAX_BITS", request.param)
+
+
+def test_repeated_words_go_and_first_ones_stay(spark, corpus, sketch_size):
     first = {}
     split = {i: (t or "").encode().split() for i, t, _ in corpus}
     for i, words in sorted(split.items()):
@@ -242,10 +248,31 @@ def check_repeated_bytes(spark, corpus):
         assert left[row.doc_id].n_chars == len(left[row.doc_id].text) and left[row.doc_id].bucket == 7
 
 
-def test_repeated_bytes_go_from_later_documents(spark, corpus):
+def test_repeated_bytes_go_from_later_documents(spark, corpus, sketch_size):
     check_repeated_bytes(spark, corpus)
 
 
+@pytest.mark.parametrize("size", [400, 4000])
+def test_single_anchors_stay_out_however_full_the_sketch_is(spark, monkeypatch, size):
+    monkeypatch.setattr(repeats, "MAX_BITS", 16)
+    chance = random.Random(3)
+    texts = [" ".join(f"{chance.getrandbits(40):x}" for _ in range(500)) for _ in range(size)]
+    rows = [(i, text, "a") for i, text in enumerate([*texts, texts[7]])]
+    keyed = repeats.with_keys(documents(spark, rows))
+    anchors, slices = word_window_dedup.anchor_keys, word_window_dedup.text_slices
+    keyed, sketch = repeats.prefiltered(keyed, anchors, slices, size * 500 // 7)
+
+    def passing(batches):
+        for batch in slices(batches):
+            keys, texts = anchors(batch)
+            again = texts[repeats.may_repeat(sketch.value, keys, batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(again))], ["doc_id"])
+
+    found = keyed.mapInArrow(passing, "doc_id long").groupBy("doc_id").count().collect()
+    assert {x.doc_id for x in found} == {7, size}
+    assert len({x["count"] for x in found}) == 1
+
+
 def around_a_common_phrase(size):
     """Made-up texts of their own with one phrase in each, and in some a longer passage twice."""
     chance = random.Random(9)
@@ -264,7 +291,7 @@ def test_copies_within_documents_go_around_common_phrases(spark):
 
 def test_text_around_a_common_phrase_does_not_meet_in_one_bucket(spark, monkeypatch):
     dealt, exchanged = [], repeats.exchanged
-    monkeypatch.setattr(repeats, "exchanged", lambda rows: dealt.append(rows) or exchanged(rows))
+    monkeypatch.setattr(repeats, "exchanged", lambda rows, size: dealt.append(rows) or exchanged(rows, size))
     docs = documents(spark, around_a_common_phrase(3000))
     suffix_dedup.find_repeats(docs, 65, repeats.text_size(docs))
     assert len(dealt) == 2

@@ -5,6 +5,9 @@ the least hash, so equal windows have equal anchors, while neighbouring windows
 one. A sketch counts anchors and tells which windows may be repeated at all. Those are packed
 into binary records and dealt to buckets, where equal windows meet.
 
+The sketch is sent to every task, so its size has a limit. In a corpus that fills it, the anchors that
+pass it are counted exactly as well, in one shuffle by anchor, and each text is given those that repeat.
+
 An anchor that is very common is dealt by its document as well. Its buckets settle only that a
 window has an earlier copy in the same bucket; windows without one meet again in a second deal.
 """
@@ -24,8 +27,7 @@ CELLS = 1 << 16
 HELD_KEYS = 1_500_000
 #: An anchor estimated to occur this often is dealt by its document too.
 COMMON = 200
-#: Largest sketch: 2 rows of 2**29 cells, of which 64 MB bitmaps are sent to the tasks. In a larger corpus more
-#: windows pass the sketch than are repeated; they are then found to be single when compared.
+#: Largest sketch: 2 rows of 2**29 cells, of which 64 MB bitmaps are sent to the tasks.
 MAX_BITS = 29
 #: Stands for a NULL doc_id, which counts as the smallest.
 NO_ID = -(1 << 63)
@@ -49,7 +51,7 @@ def text_size(documents: DataFrame) -> int:
 
 
 class Sketch:
-    """Bitmaps of the cells that count at least 2 (one per row of the sketch) and at least `COMMON`."""
+    """Bitmaps of the cells that count at least 2 (one per row of the sketch), and of those of common anchors."""
 
     def __init__(self, bits: int):
         self.bits = bits
@@ -71,11 +73,18 @@ class Sketch:
         return self._has(self.commons, self.cells(keys, 0))
 
 
+def wanted_bits(expected: int) -> int:
+    """Cells, as a power of two, that leave three quarters of a sketch of `expected` keys empty."""
+    return (4 * max(expected, 1)).bit_length()
+
+
 def count_anchors(
     documents: DataFrame, anchors: Callable[[pa.RecordBatch], np.ndarray], slices: Callable, expected: int
 ) -> Broadcast:
     """A `Sketch` of the anchor keys of all documents; `expected` is about how many there are."""
-    bits = min(MAX_BITS, max(16, (4 * max(expected, 1)).bit_length()))
+    bits = max(16, min(MAX_BITS, wanted_bits(expected)))
+    # Single anchors that share a cell must not make it look common.
+    common = COMMON + (4 * expected >> bits)
     shape = Sketch(16)
     shape.bits = bits
 
@@ -105,7 +114,7 @@ def count_anchors(
         at, counts = None, np.zeros(CELLS, np.int64)
 
         def block() -> pa.RecordBatch:
-            maps = [np.packbits(counts >= least, bitorder="little").tobytes() for least in (2, COMMON)]
+            maps = [np.packbits(counts >= least, bitorder="little").tobytes() for least in (2, common)]
             return pa.RecordBatch.from_arrays([pa.array(x) for x in ([at], *([x] for x in maps))], ["block", "repeats", "commons"])
 
         for batch in batches:
@@ -130,6 +139,41 @@ def count_anchors(
     return documents.sparkSession.sparkContext.broadcast(sketch)
 
 
+def prefiltered(
+    documents: DataFrame, anchors: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], slices: Callable, expected: int
+) -> tuple[DataFrame, Broadcast]:
+    """The documents and a sketch of their anchors, from which `may_repeat` tells what can be repeated.
+
+    `documents` are as `with_keys` returns them, and `anchors` returns keys and the number of the text of each.
+    If the keys fill the largest sketch, the documents get a column `anchors` of those that were counted twice or more.
+    """
+    sketch = count_anchors(documents, lambda batch: anchors(batch)[0], slices, expected)
+    if wanted_bits(expected) <= MAX_BITS:
+        return documents, sketch
+
+    def unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            keys, texts = anchors(batch)
+            asked = sketch.value.repeated(keys) & ~sketch.value.common(keys)
+            owners = [batch.column(name).take(pa.array(texts[asked])) for name in ("doc_id", "tie")]
+            yield pa.RecordBatch.from_arrays([*owners, pa.array(keys[asked].view(np.int64))], ["doc_id", "tie", "anchor"])
+
+    # Common anchors do not take part, which bounds the owners of each one here.
+    asked = documents.mapInArrow(unsettled, "doc_id bigint, tie int, anchor bigint")
+    owners = asked.groupBy("anchor").agg(F.collect_list(F.struct("doc_id", "tie")).alias("owners")).where(F.size("owners") > 1)
+    repeated = owners.select("anchor", F.explode("owners").alias("owner")).groupBy("owner.doc_id", "owner.tie")
+    return documents.join(repeated.agg(F.collect_set("anchor").alias("anchors")), ["doc_id", "tie"], "left"), sketch
+
+
+def may_repeat(sketch: Sketch, keys: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """Which anchor keys of a slice of `prefiltered` documents may occur again; False only for single ones."""
+    again = sketch.repeated(keys)
+    if "anchors" in batch.schema.names:
+        counted = batch.column("anchors").flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        again &= sketch.common(keys) | np.isin(keys, counted)
+    return again
+
+
 def deal(bucket: np.ndarray, kind: int, pack: Callable[[np.ndarray], bytes]) -> Iterator[pa.RecordBatch]:
     """One row per bucket; `pack` turns the positions of its records into bytes."""
     if len(bucket):
@@ -146,8 +190,18 @@ def rows_of(buckets: np.ndarray, kind: int, records: list[bytes]) -> pa.RecordBa
     return pa.RecordBatch.from_arrays(columns, ["bucket", "kind", "doc_id", "tie", "text", "records"])
 
 
-def exchanged(rows: DataFrame) -> DataFrame:
-    return rows.repartition("bucket").sortWithinPartitions("bucket", "kind")
+def exchanged(rows: DataFrame, by_document: int) -> DataFrame:
+    """Bring the rows of each bucket together.
+
+    A task gets what some 64 MB of text give (`by_document` is their number of `document_buckets`), unless the session
+    asks for more tasks.
+    """
+    tasks = by_document // 16
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(tasks, "bucket")
+    else:
+        rows = rows.repartition("bucket")
+    return rows.sortWithinPartitions("bucket", "kind")
 
 
 def buckets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
@@ -248,7 +302,7 @@ def each_document(
                 columns += [x.take(pa.array(rows)) for x in batch.columns[6:]]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", *(x[0] for x in schema), *(["rest"] if carried else [])])
 
-    return exchanged(own.union(removed)).mapInArrow(run, fields)
+    return exchanged(own.union(removed), buckets).mapInArrow(run, fields)
 
 
 def covered(size: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -60,10 +60,11 @@ def strings(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return data, bounds, starts, anchors[starts], grams
 
 
-def anchor_keys(batch: pa.RecordBatch) -> np.ndarray:
-    """The hash of each anchor; one that several strings share counts once."""
-    *_, anchors, grams = strings(batch)
-    return grams[anchors[np.flatnonzero(np.diff(anchors, prepend=-1))]]
+def anchor_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each anchor and the number of its text; one that several strings share counts once."""
+    _, bounds, starts, anchors, grams = strings(batch)
+    first = np.flatnonzero(np.diff(anchors, prepend=-1))
+    return grams[anchors[first]], np.searchsorted(bounds, starts[first], "right") - 1
 
 
 def pack(found: dict[str, np.ndarray], data: np.ndarray, at: np.ndarray) -> bytes:
@@ -149,7 +150,7 @@ def packed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame:
     """The removed runs of all documents, in the buckets of their documents."""
     keyed = repeats.with_keys(documents)
-    sketch = repeats.count_anchors(keyed, anchor_keys, slices, size // 15)
+    keyed, sketch = repeats.prefiltered(keyed, anchor_keys, slices, size // 15)
     buckets = size // (2 << 20) + 64
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +159,7 @@ def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame
             first = np.flatnonzero(np.diff(anchors, prepend=-1))
             counts = np.diff(np.append(first, len(anchors)))
             keys = grams[anchors[first]]
-            again = sketch.value.repeated(keys)
+            again = repeats.may_repeat(sketch.value, keys, batch)
             first, counts, keys = first[again], counts[again], keys[again]
             text = np.searchsorted(bounds, starts[first], "right") - 1
             found = {
@@ -190,7 +191,7 @@ def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame
                 left = open_passages(found, data, gone)
                 yield repeats.rows_of(np.array([bucket]), 2, [pack(left, data, np.arange(len(left["doc"])))])
 
-    dealt = repeats.exchanged(keyed.mapInArrow(passages, repeats.BUCKET_SCHEMA))
+    dealt = repeats.exchanged(keyed.mapInArrow(passages, repeats.BUCKET_SCHEMA), by_document)
     judged = written(dealt.mapInArrow(judge, repeats.BUCKET_SCHEMA), "judged-strings")
     left = judged.where("kind = 2").select(F.col("records").alias("text"))
     left_sketch = repeats.count_anchors(left, open_keys, packed_slices, repeats.text_size(left) // 4)
@@ -203,7 +204,7 @@ def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame
             again = np.flatnonzero(left_sketch.value.repeated(keys))
             yield from repeats.deal(keys[again] % np.uint64(buckets), 2, lambda at: pack(found, data, again[at]))
 
-    dealt = repeats.exchanged(left.mapInArrow(left_strings, repeats.BUCKET_SCHEMA))
+    dealt = repeats.exchanged(left.mapInArrow(left_strings, repeats.BUCKET_SCHEMA), by_document)
     second = dealt.mapInArrow(judge, repeats.BUCKET_SCHEMA)
     return judged.where("kind = 0").union(second.where("kind = 0"))
 

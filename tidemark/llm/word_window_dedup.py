@@ -2,7 +2,7 @@
 
 The first pass counts the anchors of all windows in a sketch, merged from the sketches of the
 partitions. Such a count is never too low, so windows whose anchor is estimated to occur once are
-single. The second pass groups the others by their words, exactly up to a 96-bit hash.
+single. A corpus that fills the sketch has the anchors that pass it counted exactly too. The second pass groups the others by their words, exactly up to a 96-bit hash.
 """
 
 from collections.abc import Iterator
@@ -40,10 +40,11 @@ def windows(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return words, of, first, inside, anchors[inside], grams
 
 
-def anchor_keys(batch: pa.RecordBatch) -> np.ndarray:
-    """The hash of each anchor; one that several windows share counts once."""
-    *_, anchors, grams = windows(batch)
-    return grams[np.unique(anchors)]
+def anchor_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each anchor and the number of its text; one that several windows share counts once."""
+    _, of, _, _, anchors, grams = windows(batch)
+    at = np.unique(anchors)
+    return grams[at], of[at]
 
 
 def remove_repeated_words(documents: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def remove_repeated_words(documents: DataFrame) -> DataFrame:
     """
     size = repeats.text_size(documents)
     keyed = repeats.with_keys(documents)
-    sketch = repeats.count_anchors(keyed, anchor_keys, text_slices, size // 40)
+    keyed, sketch = repeats.prefiltered(keyed, anchor_keys, text_slices, size // 40)
     buckets = size // 6 // BUCKET_WINDOWS + 64
     by_document = repeats.document_buckets(size)
 
@@ -64,7 +65,7 @@ def remove_repeated_words(documents: DataFrame) -> DataFrame:
         for batch in text_slices(batches):
             words, of, first, at, anchors, grams = windows(batch)
             keys = grams[anchors]
-            again = sketch.value.repeated(keys)
+            again = repeats.may_repeat(sketch.value, keys, batch)
             at, keys = at[again], keys[again]
             text = of[at]
             found = {
@@ -96,9 +97,9 @@ def remove_repeated_words(documents: DataFrame) -> DataFrame:
                 again = found["a"][open_] % np.uint64(buckets)
                 yield from repeats.deal(again, 2, lambda at: repeats.pack(WINDOWS, found, open_[at]))
 
-    dealt = repeats.exchanged(keyed.mapInArrow(candidates, repeats.BUCKET_SCHEMA))
+    dealt = repeats.exchanged(keyed.mapInArrow(candidates, repeats.BUCKET_SCHEMA), by_document)
     judged = written(dealt.mapInArrow(judge, repeats.BUCKET_SCHEMA), "judged-windows")
-    second = repeats.exchanged(judged.where("kind = 2")).mapInArrow(judge, repeats.BUCKET_SCHEMA)
+    second = repeats.exchanged(judged.where("kind = 2"), by_document).mapInArrow(judge, repeats.BUCKET_SCHEMA)
     removed = judged.where("kind = 0").union(second)
 
     def result(text: str, starts: np.ndarray, lengths: np.ndarray) -> tuple:
