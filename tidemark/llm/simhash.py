@@ -27,6 +27,8 @@ from tidemark.llm.text_arrays import is_space, text_bytes, text_slices, word_spa
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
+#: Bytes of text whose shingles are hashed at once.
+SLICE_BYTES = 1 << 19
 #: Fingerprints that the driver sees to lay out the shards.
 SAMPLE_ROWS = 50_000
 #: Aimed at for each shard; with more than SAMPLE_ROWS / 32 shards they become larger instead.
@@ -75,7 +77,7 @@ def fingerprints(documents: DataFrame) -> DataFrame:
     others = [x for x in documents.columns if x != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             found = pa.array(simhashes(batch.column("text")).view(np.int64))
             yield pa.RecordBatch.from_arrays([*map(batch.column, others), found], [*others, "fingerprint"])
 

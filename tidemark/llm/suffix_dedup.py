@@ -26,12 +26,15 @@ from tidemark.llm.text_arrays import byte_span_hashes, mix, text_bytes, text_sli
 STRING_BYTES = 50
 #: Bytes of an anchor.
 GRAM_BYTES = 20
-SLICE_BYTES = 1 << 20
+#: Bytes of text that are hashed at once; each takes some 80 bytes of memory meanwhile.
+SLICE_BYTES = 1 << 18
 #: As the length of a removed run: the string that starts there goes wherever it starts in the document.
 EVERYWHERE = 0
 
 #: Bytes of packed passages that are unpacked at once.
 PACKED_BYTES = 4 << 20
+#: Bytes of passages that a task collects before it deals them, so that a bucket gets few large records.
+HELD_BYTES = 4 << 20
 
 #: A passage: `strings` starts of strings that share an anchor. Its bytes stand behind all records.
 #: With `copies`, its strings stand for all their copies in the document.
@@ -154,6 +157,15 @@ def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame
     buckets = size // (2 << 20) + 64
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def portion() -> Iterator[pa.RecordBatch]:
+            found = {name: np.concatenate([x[name] for x, _ in held]) for name in held[0][0]}
+            sizes = found["strings"] + STRING_BYTES - 1
+            found["from"] = np.cumsum(sizes) - sizes
+            data = np.concatenate([x for _, x in held])
+            yield from repeats.deal(found["bucket"], 2, lambda at: pack(found, data, at))
+
         for batch in slices(batches):
             data, bounds, starts, anchors, grams = strings(batch)
             first = np.flatnonzero(np.diff(anchors, prepend=-1))
@@ -168,12 +180,17 @@ def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame
                 "start": starts[first] - bounds[text],
                 "strings": counts,
                 "copies": np.zeros(len(first), bool),
-                "from": starts[first],
             }
             bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
             spread = mix(keys + mix(found["doc"].view(np.uint64))) % np.uint64(buckets) + np.uint64(buckets)
-            bucket = np.where(sketch.value.common(keys), spread, bucket)
-            yield from repeats.deal(bucket, 2, lambda at: pack(found, data, at))
+            found["bucket"] = np.where(sketch.value.common(keys), spread, bucket)
+            held.append((found, data[ranges(starts[first], counts + STRING_BYTES - 1)]))
+            size += len(held[-1][1])
+            if size > HELD_BYTES:
+                yield from portion()
+                held, size = [], 0
+        if held:
+            yield from portion()
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, records in repeats.buckets_of(batches):
