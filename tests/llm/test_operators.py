@@ -28,6 +28,7 @@ from tidemark.llm import (
     word_window_dedup,
 )
 from tidemark.llm.induced_sorting import sorted_suffixes
+from tidemark.llm.text_arrays import mix, text_slices
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -300,6 +301,29 @@ def test_text_around_a_common_phrase_does_not_meet_in_one_bucket(spark, monkeypa
         assert max(sizes, default=0) < 40_000
 
 
+def test_removed_runs_are_dealt_by_task_and_not_by_shard(spark):
+    docs = documents(spark, around_a_common_phrase(3000))
+    removed = suffix_dedup.find_repeats(docs, 65, 1 << 27)  # as many shards as a corpus of this size has
+    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert 0 < removed.count() <= 65 * tasks
+
+
+@pytest.mark.parametrize("cells", [1, 1 << 20])
+def test_a_sketch_knows_which_anchors_repeat(spark, monkeypatch, cells):
+    monkeypatch.setattr(repeats, "HELD_CELLS", cells)
+    texts = [str(i) for i in range(3000)] + [str(i) for i in range(0, 3000, 3)] + ["7"] * 300
+    keys = {x: mix(np.array([int(x)], np.uint64))[0] for x in texts}
+
+    def anchors(batch):
+        return np.array([keys[x] for x in batch.column("text").to_pylist()], np.uint64)
+
+    table = spark.createDataFrame([(x,) for x in texts], "text string").repartition(5)
+    sketch = repeats.count_anchors(table, anchors, text_slices, 1 << 22).value
+    asked = np.array([keys[str(i)] for i in range(3000)])
+    assert np.flatnonzero(sketch.repeated(asked)).tolist() == [i for i in range(3000) if i % 3 == 0 or i == 7]
+    assert np.flatnonzero(sketch.common(asked)).tolist() == [7]
+
+
 @pytest.mark.parametrize("memory", [100, 1 << 30])
 def test_suffixes_are_sorted_with_their_common_prefixes(memory):
     chance = random.Random(6)

@@ -10,13 +10,16 @@ pass it are counted exactly as well, in one shuffle by anchor, and each text is
 
 An anchor that is very common is dealt by its document as well. Its buckets settle only that a
 window has an earlier copy in the same bucket; windows without one meet again in a second deal.
+
+A larger corpus has more buckets, and every record dealt to one has a cost of its own. So tasks collect what they find
+and deal it in few, large records.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -25,6 +28,10 @@ from pyspark.sql.types import StructField, StructType
 CELLS = 1 << 16
 #: Keys that a task counts at once; sorting them takes some 50 bytes each.
 HELD_KEYS = 1_500_000
+#: Cells of one block that are counted at once.
+HELD_CELLS = 1 << 20
+#: Removed runs that a task collects before it deals them.
+HELD_RUNS = 500_000
 #: An anchor estimated to occur this often is dealt by its document too.
 COMMON = 200
 #: Largest sketch: 2 rows of 2**29 cells, of which 64 MB bitmaps are sent to the tasks.
@@ -111,31 +118,45 @@ def count_anchors(
             yield from blocks()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, counts = None, np.zeros(CELLS, np.int64)
+        at, held, size, counts = None, [], 0, np.zeros(CELLS, np.int64)
 
         def block() -> pa.RecordBatch:
             maps = [np.packbits(counts >= least, bitorder="little").tobytes() for least in (2, common)]
             return pa.RecordBatch.from_arrays([pa.array(x) for x in ([at], *([x] for x in maps))], ["block", "repeats", "commons"])
 
+        def add() -> None:
+            counts[:] += np.bincount(np.frombuffer(b"".join(held), "<u2"), minlength=CELLS)
+            held.clear()
+
         for batch in batches:
-            for number, cells in zip(batch.column("block").to_pylist(), batch.column("cells")):
+            for number, cells in zip(batch.column("block").to_pylist(), batch.column("cells").to_pylist()):
+                if number != at or size > HELD_CELLS:
+                    add()
+                    size = 0
                 if number != at:
                     if at is not None:
                         yield block()
-                    at, counts = number, np.zeros(CELLS, np.int64)
-                counts += np.bincount(np.frombuffer(cells.as_buffer(), "<u2"), minlength=CELLS)
+                    at = number
+                    counts[:] = 0
+                held.append(cells)
+                size += len(cells) // 2
         if at is not None:
+            add()
             yield block()
 
     cells = documents.select("text").mapInArrow(partial, "block bigint, cells binary")
     merged = cells.repartition("block").sortWithinPartitions("block")
+    # A local iterator runs one partition after the other, so all blocks are counted before it starts.
+    counted = merged.mapInArrow(merge, "block bigint, repeats binary, commons binary").persist(StorageLevel.DISK_ONLY)
+    counted.count()
     sketch = Sketch(bits)
     width = CELLS // 8
-    for row in merged.mapInArrow(merge, "block bigint, repeats binary, commons binary").toLocalIterator():
+    for row in counted.toLocalIterator():
         at = slice(row.block // 2 * width, (row.block // 2 + 1) * width)
         sketch.repeats[row.block % 2, at] = np.frombuffer(row.repeats, np.uint8)
         if row.block % 2 == 0:
             sketch.commons[at] = np.frombuffer(row.commons, np.uint8)
+    counted.unpersist()
     return documents.sparkSession.sparkContext.broadcast(sketch)
 
 
@@ -151,36 +172,89 @@ def prefiltered(
     if wanted_bits(expected) <= MAX_BITS:
         return documents, sketch
 
+    buckets = expected // HELD_KEYS + 64
+
     def unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The anchors to be counted, with their texts, by anchor."""
+
+        held = Held(HELD_KEYS, lambda found: deal(found["anchor"] % np.uint64(buckets), 0, packer(OWNED, found)))
         for batch in slices(batches):
             keys, texts = anchors(batch)
+            # Common anchors do not take part, which bounds the texts of each one here.
             asked = sketch.value.repeated(keys) & ~sketch.value.common(keys)
-            owners = [batch.column(name).take(pa.array(texts[asked])) for name in ("doc_id", "tie")]
-            yield pa.RecordBatch.from_arrays([*owners, pa.array(keys[asked].view(np.int64))], ["doc_id", "tie", "anchor"])
-
-    # Common anchors do not take part, which bounds the owners of each one here.
-    asked = documents.mapInArrow(unsettled, "doc_id bigint, tie int, anchor bigint")
-    owners = asked.groupBy("anchor").agg(F.collect_list(F.struct("doc_id", "tie")).alias("owners")).where(F.size("owners") > 1)
-    repeated = owners.select("anchor", F.explode("owners").alias("owner")).groupBy("owner.doc_id", "owner.tie")
-    return documents.join(repeated.agg(F.collect_set("anchor").alias("anchors")), ["doc_id", "tie"], "left"), sketch
+            yield from held.add({"anchor": keys[asked]} | owners_of(batch, texts[asked]))
+        yield from held.rest()
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The anchors that occur again, by text."""
+
+        held = Held(HELD_KEYS, lambda found: deal(found["doc"] % buckets, 0, packer(OWNED, found)))
+        for _, records in buckets_of(batches):
+            found = unpack(OWNED, records)
+            order = np.argsort(found["anchor"])
+            same = np.diff(found["anchor"][order]) == 0
+            again = order[np.append(False, same) | np.append(same, False)]
+            yield from held.add({name: x[again] for name, x in found.items()})
+        yield from held.rest()
+
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, records in buckets_of(batches):
+            columns = unpack(OWNED, records)
+            order = np.lexsort((columns["tie"], columns["doc"]))
+            columns = {name: x[order] for name, x in columns.items()}
+            new = (np.diff(columns["doc"]) != 0) | (np.diff(columns["tie"]) != 0)
+            first = np.flatnonzero(np.append(True, new))
+            keys = [x.tobytes() for x in np.split(columns["anchor"], first[1:])]
+            owners = [pa.array(columns["doc"][first]), pa.array(columns["tie"][first])]
+            yield pa.RecordBatch.from_arrays([*owners, pa.array(keys, pa.binary())], ["doc_id", "tie", "anchors"])
+
+    repeated = documents
+    for step in (unsettled, counted):
+        repeated = exchanged(repeated.mapInArrow(step, BUCKET_SCHEMA), buckets)
+    repeated = repeated.mapInArrow(of_texts, "doc_id bigint, tie int, anchors binary")
+    return documents.join(repeated, ["doc_id", "tie"], "left"), sketch
 
 
 def may_repeat(sketch: Sketch, keys: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """Which anchor keys of a slice of `prefiltered` documents may occur again; False only for single ones."""
     again = sketch.repeated(keys)
     if "anchors" in batch.schema.names:
-        counted = batch.column("anchors").flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        counted = np.frombuffer(b"".join(x for x in batch.column("anchors").to_pylist() if x), "<u8")
         again &= sketch.common(keys) | np.isin(keys, counted)
     return again
 
 
-def deal(bucket: np.ndarray, kind: int, pack: Callable[[np.ndarray], bytes]) -> Iterator[pa.RecordBatch]:
-    """One row per bucket; `pack` turns the positions of its records into bytes."""
+def owners_of(batch: pa.RecordBatch, texts: np.ndarray) -> dict[str, np.ndarray]:
+    """What tells apart the texts of a slice, for each of the texts asked for."""
+    return {"doc": batch.column("doc_id").to_numpy()[texts], "tie": batch.column("tie").to_numpy()[texts]}
+
+
+class Held:
+    """Columns that a task collects until they have more than `limit` rows, and then hands to `deal`."""
+
+    def __init__(self, limit: int, deal: Callable[[dict[str, np.ndarray]], Iterator[pa.RecordBatch]]):
+        self.limit, self.deal = limit, deal
+        self.columns: list[dict[str, np.ndarray]] = []
+        self.size = 0
+
+    def add(self, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        self.columns.append(columns)
+        self.size += len(next(iter(columns.values())))
+        if self.size > self.limit:
+            yield from self.rest()
+
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        if self.size:
+            yield from self.deal({name: np.concatenate([x[name] for x in self.columns]) for name in self.columns[0]})
+        self.columns, self.size = [], 0
+
+
+def deal(bucket: np.ndarray, kind: int, pack: Callable[[np.ndarray, np.ndarray], list[bytes]]) -> Iterator[pa.RecordBatch]:
+    """One row per bucket; `pack` gets the positions of all records by bucket and the number of each bucket's."""
     if len(bucket):
         order = np.argsort(bucket, kind="stable")
-        numbers, at = np.unique(bucket[order], return_index=True)
-        rows = [pack(x) for x in np.split(order, at[1:])]
-        yield rows_of(numbers.astype(np.int64), kind, rows)
+        numbers, counts = np.unique(bucket, return_counts=True)
+        yield rows_of(numbers.astype(np.int64), kind, pack(order, counts))
 
 
 def rows_of(buckets: np.ndarray, kind: int, records: list[bytes]) -> pa.RecordBatch:
@@ -218,24 +292,47 @@ def buckets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[by
         yield at, held
 
 
+#: An anchor and the text that it is in.
+OWNED = [("anchor", "<u8"), ("doc", "<i8"), ("tie", "<i4")]
 #: A removed run: its document, and its first unit and length in it.
 REMOVED = [("doc", "<i8"), ("tie", "<i4"), ("start", "<i4"), ("length", "<i4")]
 
 
-def pack(kinds: list[tuple[str, str]], columns: dict[str, np.ndarray], at: np.ndarray) -> bytes:
-    """Records column by column, which compresses better than row by row."""
-    return b"".join(columns[name][at].astype(kind).tobytes() for name, kind in kinds)
+def places(kinds: list[tuple[str, str]], counts: np.ndarray) -> Iterator[tuple[str, np.dtype, np.ndarray]]:
+    """For each column where the bytes of its values lie in records of `counts` rows that follow each other.
+
+    Records are stored column by column, which compresses better than row by row.
+    """
+    width = sum(np.dtype(kind).itemsize for _, kind in kinds)
+    before = np.cumsum(counts) - counts
+    within = np.arange(counts.sum()) - np.repeat(before, counts)
+    skip = 0
+    for name, kind in kinds:
+        size = np.dtype(kind).itemsize
+        at = np.repeat(before * width + counts * skip, counts) + within * size
+        yield name, np.dtype(kind), at[:, None] + np.arange(size)
+        skip += size
+
+
+def pack(kinds: list[tuple[str, str]], columns: dict[str, np.ndarray], order: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """Records of `counts` rows each, which are taken in `order`."""
+    width = sum(np.dtype(kind).itemsize for _, kind in kinds)
+    data = np.empty(len(order) * width, np.uint8)
+    for name, kind, at in places(kinds, counts):
+        data[at] = columns[name][order].astype(kind).view(np.uint8).reshape(at.shape)
+    data, ends = data.tobytes(), (np.cumsum(counts) * width).tolist()
+    return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def packer(kinds: list[tuple[str, str]], columns: dict[str, np.ndarray]) -> Callable[[np.ndarray, np.ndarray], list[bytes]]:
+    return lambda order, counts: pack(kinds, columns, order, counts)
 
 
 def unpack(kinds: list[tuple[str, str]], records: list[bytes]) -> dict[str, np.ndarray]:
-    sizes = [np.dtype(kind).itemsize for _, kind in kinds]
-    found: dict[str, list[np.ndarray]] = {name: [] for name, _ in kinds}
-    for record in records:
-        rows, at = len(record) // sum(sizes), 0
-        for (name, kind), size in zip(kinds, sizes):
-            found[name].append(np.frombuffer(record, kind, rows, at))
-            at += rows * size
-    return {name: np.concatenate(x) if x else np.zeros(0, kind) for name, kind in kinds for x in [found[name]]}
+    width = sum(np.dtype(kind).itemsize for _, kind in kinds)
+    data = np.frombuffer(b"".join(records), np.uint8)
+    counts = np.array([len(x) for x in records], np.int64) // width
+    return {name: data[at].reshape(-1).view(kind) for name, kind, at in places(kinds, counts)}
 
 
 def document_buckets(size: int) -> int:
@@ -253,8 +350,9 @@ def with_keys(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     return documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.hash(text).alias("tie"), text.alias("text"), *rest)
 
 
-def removals(columns: dict[str, np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
-    yield from deal(columns["doc"] % buckets, 0, lambda at: pack(REMOVED, columns, at))
+def removals(buckets: int) -> Held:
+    """Collects removed runs and deals them to the buckets of their documents."""
+    return Held(HELD_RUNS, lambda found: deal(found["doc"] % buckets, 0, packer(REMOVED, found)))
 
 
 def each_document(

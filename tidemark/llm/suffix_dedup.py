@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import repeats
 from tidemark.llm.induced_sorting import sorted_suffixes
 from tidemark.llm.storage import written
-from tidemark.llm.text_arrays import byte_span_hashes, mix, text_bytes, text_slices
+from tidemark.llm.text_arrays import byte_run_hashes, byte_span_hashes, mix, text_bytes, text_slices
 
 STRING_BYTES = 50
 #: Bytes of an anchor.
@@ -34,11 +34,13 @@ EVERYWHERE = 0
 #: Bytes of packed passages that are unpacked at once.
 PACKED_BYTES = 4 << 20
 #: Bytes of passages that a task collects before it deals them, so that a bucket gets few large records.
-HELD_BYTES = 4 << 20
+HELD_BYTES = 8 << 20
+#: Spans that are copied at once.
+GATHERED = 8192
 
-#: A passage: `strings` starts of strings that share an anchor. Its bytes stand behind all records.
-#: With `copies`, its strings stand for all their copies in the document.
-PASSAGES = [("doc", "<i8"), ("tie", "<i4"), ("start", "<i4"), ("strings", "u1"), ("copies", "?")]
+#: A passage: `strings` starts of strings that share an anchor, which is `anchor` bytes behind the first start.
+#: Its bytes stand behind all records. With `copies`, its strings stand for all their copies in the document.
+PASSAGES = [("doc", "<i8"), ("tie", "<i4"), ("start", "<i4"), ("strings", "u1"), ("anchor", "u1"), ("copies", "?")]
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -56,8 +58,7 @@ def strings(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     data, bounds = text_bytes(batch.column("text"))
     if len(data) < STRING_BYTES:
         return data, bounds, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    at = np.arange(len(data) - GRAM_BYTES + 1)
-    grams = byte_span_hashes(data, at, at + GRAM_BYTES)
+    grams = byte_run_hashes(data, GRAM_BYTES)
     anchors = repeats.least_in_windows(grams, STRING_BYTES - GRAM_BYTES + 1)
     starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - STRING_BYTES + 1, 0))
     return data, bounds, starts, anchors[starts], grams
@@ -70,10 +71,21 @@ def anchor_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return grams[anchors[first]], np.searchsorted(bounds, starts[first], "right") - 1
 
 
-def pack(found: dict[str, np.ndarray], data: np.ndarray, at: np.ndarray) -> bytes:
-    sizes = found["strings"][at].astype(np.int64) + STRING_BYTES - 1
-    texts = data[ranges(found["from"][at], sizes)].tobytes()
-    return len(at).to_bytes(8, "little") + repeats.pack(PASSAGES, found, at) + texts
+def gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes of all spans one after the other; their positions are worked out for a part of them at a time."""
+    parts = range(0, max(len(starts), 1), GATHERED)
+    return np.concatenate([data[ranges(starts[i : i + GATHERED], sizes[i : i + GATHERED])] for i in parts])
+
+
+def pack(found: dict[str, np.ndarray], data: np.ndarray, order: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    sizes = found["strings"][order].astype(np.int64) + STRING_BYTES - 1
+    texts = gathered(data, found["from"][order], sizes).tobytes()
+    ends = np.cumsum(sizes)[np.cumsum(counts) - 1].tolist()
+    heads = repeats.pack(PASSAGES, found, order, counts)
+    return [
+        b"".join((count.to_bytes(8, "little"), head, texts[start:end]))
+        for count, head, start, end in zip(counts.tolist(), heads, [0, *ends], ends)
+    ]
 
 
 def unpack(records: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -89,26 +101,37 @@ def repeated_strings(found: dict[str, np.ndarray], data: np.ndarray) -> tuple[np
     """For each string of each passage, in order: its passage, and whether a smaller doc_id has it too."""
     documents, rank = np.unique(found["doc"], return_inverse=True)
     rank = rank.astype(np.int32)
-    texts = byte_span_hashes(data, found["from"], found["from"] + found["size"])
+    anchors = found["from"] + found["anchor"]
+    starts, ends = np.append(found["from"], anchors), np.append(found["from"] + found["size"], anchors + GRAM_BYTES)
+    texts, anchors = np.split(byte_span_hashes(data, starts, ends), 2)
     # Equal passages are sorted once, for the smallest of their documents.
     order = np.lexsort((rank, texts))
     new = np.flatnonzero(np.diff(texts[order], prepend=~texts[order][:1]))
     one = order[new]
     same = np.empty(len(order), np.int64)
     same[order] = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(order))))
-    sizes = found["size"][one]
-    begin = np.cumsum(sizes + 1) - sizes - 1
-    text = np.zeros(int(sizes.sum()) + len(sizes), np.uint8)
-    text[ranges(begin, sizes)] = data[ranges(found["from"][one], sizes)] + np.uint8(1)  # UTF-8 has no byte 255
-    least = np.repeat(rank[one], sizes + 1)
-    for positions, common in sorted_suffixes(text, STRING_BYTES):
-        groups = np.flatnonzero(np.append(True, common[1:] < STRING_BYTES))
-        if len(groups) < len(positions):
-            smallest = np.minimum.reduceat(least[positions], groups)
-            least[positions] = np.repeat(smallest, np.diff(np.append(groups, len(positions))))
     counts = found["strings"].astype(np.int64)
     passage = np.repeat(np.arange(len(counts)), counts)
-    return passage, least[ranges(begin[same], counts)] < rank[passage]
+    smallest = rank[one][same][passage]
+    # Equal strings have equal anchors, so a passage is sorted only if another one has its anchor too.
+    _, group, sharing = np.unique(anchors[one], return_inverse=True, return_counts=True)
+    shared = sharing[group] > 1
+    if shared.any():
+        one = one[shared]
+        sizes = found["size"][one]
+        begin = np.cumsum(sizes + 1) - sizes - 1
+        text = np.zeros(int(sizes.sum()) + len(sizes), np.uint8)
+        text[ranges(begin, sizes)] = data[ranges(found["from"][one], sizes)] + np.uint8(1)  # UTF-8 has no byte 255
+        least = np.repeat(rank[one], sizes + 1)
+        for positions, common in sorted_suffixes(text, STRING_BYTES):
+            groups = np.flatnonzero(np.append(True, common[1:] < STRING_BYTES))
+            if len(groups) < len(positions):
+                lowest = np.minimum.reduceat(least[positions], groups)
+                least[positions] = np.repeat(lowest, np.diff(np.append(groups, len(positions))))
+        of_shared = np.flatnonzero(shared[same])
+        at = begin[np.cumsum(shared)[same[of_shared]] - 1]
+        smallest[shared[same][passage]] = least[ranges(at, counts[of_shared])]
+    return passage, smallest < rank[passage]
 
 
 def string_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -121,6 +144,7 @@ def single_strings(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     counts = found["strings"].astype(np.int64)
     parts = {name: np.repeat(found[name], counts) for name in ("doc", "tie", "copies")}
     parts |= {name: ranges(found[name].astype(np.int64), counts) for name in ("start", "from")}
+    parts["anchor"] = np.repeat(found["from"] + found["anchor"], counts) - parts["from"]
     return parts | {"strings": np.ones(len(parts["doc"]), np.uint8)}
 
 
@@ -164,7 +188,7 @@ def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame
             sizes = found["strings"] + STRING_BYTES - 1
             found["from"] = np.cumsum(sizes) - sizes
             data = np.concatenate([x for _, x in held])
-            yield from repeats.deal(found["bucket"], 2, lambda at: pack(found, data, at))
+            yield from repeats.deal(found["bucket"], 2, lambda order, counts: pack(found, data, order, counts))
 
         for batch in slices(batches):
             data, bounds, starts, anchors, grams = strings(batch)
@@ -174,11 +198,10 @@ def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame
             again = repeats.may_repeat(sketch.value, keys, batch)
             first, counts, keys = first[again], counts[again], keys[again]
             text = np.searchsorted(bounds, starts[first], "right") - 1
-            found = {
-                "doc": batch.column("doc_id").to_numpy()[text],
-                "tie": batch.column("tie").to_numpy()[text],
+            found = repeats.owners_of(batch, text) | {
                 "start": starts[first] - bounds[text],
                 "strings": counts,
+                "anchor": anchors[first] - starts[first],
                 "copies": np.zeros(len(first), bool),
             }
             bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
@@ -193,6 +216,7 @@ def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame
             yield from portion()
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        removed = repeats.removals(by_document)
         for bucket, records in repeats.buckets_of(batches):
             found, data = unpack(records)
             passage, gone = repeated_strings(found, data)
@@ -203,10 +227,12 @@ def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame
             first = np.flatnonzero(new)[own]
             runs = {"doc": found["doc"][own], "tie": found["tie"][own], "start": found["start"][own] + begins - first}
             runs["length"] = np.where(found["copies"][own], EVERYWHERE, ends - begins + STRING_BYTES)
-            yield from repeats.removals(runs, by_document)
+            yield from removed.add(runs)
             if bucket >= buckets and not gone.all():
                 left = open_passages(found, data, gone)
-                yield repeats.rows_of(np.array([bucket]), 2, [pack(left, data, np.arange(len(left["doc"])))])
+                size = len(left["doc"])
+                yield repeats.rows_of(np.array([bucket]), 2, pack(left, data, np.arange(size), np.array([size])))
+        yield from removed.rest()
 
     dealt = repeats.exchanged(keyed.mapInArrow(passages, repeats.BUCKET_SCHEMA), by_document)
     judged = written(dealt.mapInArrow(judge, repeats.BUCKET_SCHEMA), "judged-strings")
@@ -219,7 +245,8 @@ def find_repeats(documents: DataFrame, by_document: int, size: int) -> DataFrame
             found = single_strings(found)
             keys = string_keys(data, found["from"])
             again = np.flatnonzero(left_sketch.value.repeated(keys))
-            yield from repeats.deal(keys[again] % np.uint64(buckets), 2, lambda at: pack(found, data, again[at]))
+            bucket = keys[again] % np.uint64(buckets)
+            yield from repeats.deal(bucket, 2, lambda order, counts: pack(found, data, again[order], counts))
 
     dealt = repeats.exchanged(left.mapInArrow(left_strings, repeats.BUCKET_SCHEMA), by_document)
     second = dealt.mapInArrow(judge, repeats.BUCKET_SCHEMA)

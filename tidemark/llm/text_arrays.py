@@ -101,3 +101,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 def byte_span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 1) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; equal bytes have equal hashes."""
     return span_hashes(_byte_values(seed)[data], starts, ends)
+
+
+def byte_run_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """`byte_span_hashes` of all runs of `size` bytes, in order."""
+    up, down = _powers(1 << max(12, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_byte_values(1)[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[: len(sums) - size])

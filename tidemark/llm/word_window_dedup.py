@@ -71,16 +71,16 @@ def remove_repeated_words(documents: DataFrame) -> DataFrame:
             found = {
                 "a": span_hashes(words, at, at + WINDOW_WORDS),
                 "b": span_hashes(mix(words), at, at + WINDOW_WORDS) >> np.uint64(32),
-                "doc": batch.column("doc_id").to_numpy()[text],
-                "tie": batch.column("tie").to_numpy()[text],
                 "start": at - first[text],
-            }
+            } | repeats.owners_of(batch, text)
             bucket = found["a"] % np.uint64(buckets)
             spread = mix(found["a"] + mix(found["doc"].view(np.uint64))) % np.uint64(buckets) + np.uint64(buckets)
             bucket = np.where(sketch.value.common(keys), spread, bucket)
-            yield from repeats.deal(bucket, 2, lambda at: repeats.pack(WINDOWS, found, at))
+            yield from repeats.deal(bucket, 2, repeats.packer(WINDOWS, found))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        removed = repeats.removals(by_document)
+        left = repeats.Held(BUCKET_WINDOWS, lambda x: repeats.deal(x["a"] % np.uint64(buckets), 2, repeats.packer(WINDOWS, x)))
         for bucket, records in repeats.buckets_of(batches):
             found = repeats.unpack(WINDOWS, records)
             order = np.lexsort((found["start"], found["doc"], found["b"], found["a"]))
@@ -91,11 +91,11 @@ def remove_repeated_words(documents: DataFrame) -> DataFrame:
             later = (found["doc"] != found["doc"][first]) | (found["start"] != found["start"][first])
             gone = {name: found[name][later] for name in ("doc", "tie", "start")}
             gone["length"] = np.full(len(gone["doc"]), WINDOW_WORDS)
-            yield from repeats.removals(gone, by_document)
+            yield from removed.add(gone)
             if bucket >= buckets:
-                open_ = np.flatnonzero(~later)
-                again = found["a"][open_] % np.uint64(buckets)
-                yield from repeats.deal(again, 2, lambda at: repeats.pack(WINDOWS, found, open_[at]))
+                yield from left.add({name: x[~later] for name, x in found.items()})
+        yield from removed.rest()
+        yield from left.rest()
 
     dealt = repeats.exchanged(keyed.mapInArrow(candidates, repeats.BUCKET_SCHEMA), by_document)
     judged = written(dealt.mapInArrow(judge, repeats.BUCKET_SCHEMA), "judged-windows")
