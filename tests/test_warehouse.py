@@ -1,6 +1,7 @@
 """Warehouse tables: partition-wise merges, self-reading rewrites, failed writes."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +130,19 @@ def test_tables_are_created_once_and_kept(spark):
     assert len(table(Warehouse(spark, wh.database), PRICE_DATA)) == 1
     with pytest.raises(ValueError, match="partitioned"):
         wh.replace(PRICE_DATA, wh.scan(PRICE_DATA))
+
+
+def test_a_versioned_merge_moves_its_rows_once(spark, monkeypatch):
+    plans, insert = [], Warehouse._insert
+
+    def recorded(self, spec, rows, overwrite):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        insert(self, spec, rows, overwrite)
+
+    monkeypatch.setattr(Warehouse, "_insert", recorded)
+    wh = Warehouse.fresh(spark, "test-merge")
+    for batch_id in (2, 1, 3):
+        batch = bars(spark, [(x, "2024-01-02", float(batch_id), 1, batch_id) for x in ("A", "a", "B")])
+        wh.merge(PRICE_DATA, batch, version="batch_id")
+        assert [(x[0], x[5]) for x in table(wh, PRICE_DATA)] == [(x, max(batch_id, 2.0)) for x in ("A", "B", "a")]
+    assert [len(re.findall(r"Exchange \w*partitioning", plan)) for plan in plans] == [1, 1, 1]

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.merge import insert_ignore, upsert, upsert_if_newer
+from tidemark.operators.merge import insert_ignore, latest_per_key, upsert, upsert_if_newer
 from tidemark.schemas import TABLES, TableSpec
 from tidemark.session import new_folder
 
@@ -86,8 +86,8 @@ class Warehouse:
         log.info("%s: %d rows in %s", name, stored.count(), table)
         return stored
 
-    def _laid_out(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Rows grouped and sorted for writing.
+    def _laid_out(self, spec: TableSpec, rows: DataFrame, version: Sequence[str] = ()) -> DataFrame:
+        """Rows grouped and sorted for writing; with ``version``, only the one of the greatest version per key.
 
         Ranges of (partition, sort or key) columns give each task a few neighbouring partitions, so few files each,
         split a hot partition over several tasks, and cluster each file by the sort key for row-group skipping.
@@ -99,8 +99,13 @@ class Warehouse:
         if spec.spread_partitions:
             # Many small partitions: the cost is that of opening files, so adaptive execution must not join the tasks.
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            return rows.repartitionByRange(tasks, *layout).sortWithinPartitions(*layout)
-        return rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+            rows = rows.repartitionByRange(tasks, *layout)
+        else:
+            rows = rows.repartitionByRange(*layout)
+        if version:
+            # The layout follows from the key, so the ranges hold all rows of a key: no other shuffle or sort is needed.
+            rows = latest_per_key(rows, list(dict.fromkeys([*layout, *spec.keys])), version)
+        return rows.sortWithinPartitions(*layout)
 
     def _insert(self, spec: TableSpec, rows: DataFrame, overwrite: bool) -> None:
         table = self.name(spec.name)
@@ -151,6 +156,12 @@ class Warehouse:
         """
         batch = spec.conform(batch)
         partitioned = self.exists(spec.name) and bool(spec.partition_by)
+        versions = [version] if isinstance(version, str) else list(version or ())
+        if how == "upsert" and versions and spec.partition_by:
+            rows = self._touched(spec, batch).unionByName(batch) if partitioned else batch
+            self.ensure(spec)
+            self._insert(spec, self._laid_out(spec, rows, versions), overwrite=partitioned)
+            return self.read(spec)
         stored = self._touched(spec, batch) if partitioned else self.scan(spec)
         keys: Sequence[str] = spec.keys
         if how == "upsert" and version is not None:
