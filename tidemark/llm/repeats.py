@@ -30,8 +30,8 @@ CELLS = 1 << 16
 HELD_KEYS = 1_500_000
 #: Cells of one block that are counted at once.
 HELD_CELLS = 1 << 20
-#: Removed runs that a task collects before it deals them.
-HELD_RUNS = 500_000
+#: Removed runs, or anchors, that a task collects before it deals them.
+HELD_RUNS = 200_000
 #: An anchor estimated to occur this often is dealt by its document too.
 COMMON = 200
 #: Largest sketch: 2 rows of 2**29 cells, of which 64 MB bitmaps are sent to the tasks.
@@ -177,7 +177,7 @@ def prefiltered(
     def unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The anchors to be counted, with their texts, by anchor."""
 
-        held = Held(HELD_KEYS, lambda found: deal(found["anchor"] % np.uint64(buckets), 0, packer(OWNED, found)))
+        held = Held(HELD_RUNS, lambda found: deal(found["anchor"] % np.uint64(buckets), 0, packer(OWNED, found)))
         for batch in slices(batches):
             keys, texts = anchors(batch)
             # Common anchors do not take part, which bounds the texts of each one here.
@@ -188,7 +188,7 @@ def prefiltered(
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The anchors that occur again, by text."""
 
-        held = Held(HELD_KEYS, lambda found: deal(found["doc"] % buckets, 0, packer(OWNED, found)))
+        held = Held(HELD_RUNS, lambda found: deal(found["doc"] % buckets, 0, packer(OWNED, found)))
         for _, records in buckets_of(batches):
             found = unpack(OWNED, records)
             order = np.argsort(found["anchor"])
