@@ -347,3 +347,26 @@ def test_momentum_ranks_by_past_and_measures_the_next_month(spark, scratch):
     ])
     july, august = dt.date(2024, 7, 1), dt.date(2024, 8, 1)
     assert rows_of(research.momentum_portfolios(spark, scratch, months=1)) == [(july, 1, 1, 1.0), (july, 2, 1, None), (august, 1, 1, None)]
+
+
+def test_momentum_needs_a_close_in_the_exact_month_and_skips_odd_bars(spark, scratch):
+    # Days 30, 60, 92, 184, 215 and 245 lie in July, August, September, December, January and February.
+    twice, untimed = bars(3, "TWICE", (0, 10.0), (0, 20.0), (30, 40.0), (60, 20.0)), (None, 1.0, 1.0, 1.0, 9.0, 5.0, 1.0, 1)
+    land(spark, scratch, "bar_batches", [
+        bars(1, "GAP", (0, 10.0), (60, 20.0), (92, 30.0)), bars(2, "YEAR", (184, 10.0), (215, 20.0), (245, 30.0)), twice, twice,
+        bars(4, "ODD", (0, 10.0), (1, 0.0), (2, None), (3, float("nan")), (4, float("inf")), (30, 5.0), (31, 9.0)),
+        bars(5, "ODD", (31, -1.0)), bars(6, "MID", (0, 10.0), (30, 30.0)), bars(7, None, (0, 1.0), (30, 2.0)), bars(8, "EMPTY"),
+        bars(9, "FAILED", (0, 1.0), (30, 2.0), status="failed"), (*bars(10, "YEAR")[:-1], [untimed]),
+    ])
+    july, september = dt.date(2024, 7, 1), dt.date(2024, 9, 1)
+    assert rows_of(research.momentum_portfolios(spark, scratch, months=1)) == [
+        (july, 1, 1, None), (july, 2, 1, -0.5), (july, 3, 1, None), (dt.date(2024, 8, 1), 1, 1, None),
+        (september, 1, 1, None), (dt.date(2025, 1, 1), 1, 1, 0.5), (dt.date(2025, 2, 1), 1, 1, None),
+    ]
+    assert rows_of(research.momentum_portfolios(spark, scratch, months=3)) == [(september, 1, 1, None)]
+
+
+def test_momentum_reads_the_bars_once(spark, scratch):
+    land(spark, scratch, "bar_batches", [bars(1, "A", (0, 1.0), (30, 2.0))])
+    plan = research.momentum_portfolios(spark, scratch)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1

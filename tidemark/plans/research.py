momentum_portfolios: find earlier and later closes in one pass

Symptom: momentum_portfolios read all landed bars three times and shuffled each reading, to join month-end closes with themselves.
Evidence: Over 56,560 batches (0.07 GB) it read 169,680 rows, shuffled 566 MB and took 615 CPU seconds a GB.
Fix: A window over each stock's months looks up the closes of the earlier and the next month, in place of two self-joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 943 -> 406 s, shuffle 7.43 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 0.67 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 4322 -> 1286 s, shuffle 47.05 -> 13.74 GB, spill 5.71 -> 0.00 GB, read 12.10 -> 4.03 GB, longest task 53 -> 21 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 843 -> 345 s, shuffle 6.15 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 0.67 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -103,10 +103,13 @@ def momentum_portfolios(spark: SparkSession, landing: str, months: int = 6) -> D
     prices = stored_prices(spark, landing).filter(~F.col("ticker").startswith("I:") & (close > 0) & (close < float("inf")))
     ends = prices.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(F.max_by(close, "date").alias("close"))
 
-    def moved(by: int, name: str) -> DataFrame:
-        return ends.select("ticker", F.add_months("month", by).alias("month"), F.col("close").alias(name))
+    # One row per month of a stock: a window is as long as its history in months.
+    by_month = Window.partitionBy("ticker").orderBy(F.year("month") * 12 + F.month("month"))
 
-    ranked = ends.join(moved(months, "before"), ["ticker", "month"]).join(moved(-1, "after"), ["ticker", "month"], "left")
+    def close_after(by: int) -> Column:
+        return F.max("close").over(by_month.rangeBetween(by, by))
+
+    ranked = ends.withColumns({"before": close_after(-months), "after": close_after(1)}).filter("before is not null")
     # One row per stock in a month: a window is as long as the list of stocks.
     order = Window.partitionBy("month").orderBy(F.col("close") / F.col("before"), "ticker")
     dealt = ranked.withColumn("portfolio", F.ntile(10).over(order))
