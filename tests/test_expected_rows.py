@@ -95,6 +95,27 @@ def test_bars_qualify_by_their_own_day_and_the_latest_batch_wins(spark, scratch)
     assert sorted((x.timestamp_ms, x.open) for x in ranged.collect()) == [(JUNE_3, 3.0), (JUNE_3 + DAY, 4.0)]
 
 
+def test_of_a_bar_time_listed_twice_the_greatest_values_count(spark, scratch):
+    twice = batch(2, "A", [(JUNE_3, 3.0), (JUNE_3, 4.0), (None, 9.0)])
+    land(spark, scratch, "bar_batches", [
+        batch(1, "A", [(JUNE_3, 8.0)]), twice, twice, batch(3, None, [(JUNE_3, 5.0)]), batch(4, "EMPTY"),
+        (5, "NULL", *WINDOW, T0, "ok", 1, None, [(JUNE_3, *[None] * 7)]), (6, "LOST", *WINDOW, T0, "ok", 1, None, None),
+    ])
+    found = [("A", 4.0), ("NULL", None), (None, 5.0)]
+    assert sorted(((x.ticker, x.close) for x in prices.src_price_range(spark, scratch).collect()), key=repr) == sorted(found, key=repr)
+    assert sorted(((x.ticker, x.close) for x in prices.src_price_day(spark, scratch, date="2024-06-03").collect()), key=repr) == sorted(found, key=repr)
+    stored = prices.stored_prices(spark, scratch).select("ticker", "close", "ticker_key", "month")
+    assert sorted(rows_of(stored)) == [("A", 4.0, "A", 202406), ("NULL", None, "NULL", 202406)]
+
+
+@pytest.mark.parametrize("newest", [prices.src_price_range, prices.src_price_day, prices.stored_prices])
+def test_bars_are_shuffled_without_columns_that_follow_from_their_key(spark, scratch, newest):
+    land(spark, scratch, "bar_batches", [batch(1, "A", [(JUNE_3, 1.0)])])
+    plan = newest(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan[plan.index("Exchange hashpartitioning"):]
+    assert not any(f"{column}#" in shuffled for column in ("day", "ticker_key", "month"))
+
+
 def test_series_observations_are_the_latest_text(spark, scratch):
     values = [("DGS2", "2024-01-02", "4.1"), ("DGS2", "2024-01-02", "4.2"), ("DGS2", "2024-01-03", "."), ("DGS10", "2024-01-02", "3.9")]
     land(spark, scratch, "series_observations", [(i, 1, s, None, None, day, v) for i, (s, day, v) in enumerate(values)])

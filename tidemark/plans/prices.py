@@ -257,8 +257,8 @@ def price_history_range(
 
 
 def _winning_bars(batches: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    bars = bar_rows(batches).withColumn("day", epoch_ms_utc_date("timestamp"))
-    bars = bars.filter(F.col("day").between(date_literal(first_day), date_literal(last_day)))
+    day = epoch_ms_utc_date("timestamp")
+    bars = bar_rows(batches).filter(day.between(date_literal(first_day), date_literal(last_day)))
     return latest_per_key(bars, ["ticker", "timestamp"], ["batch_id"])
 
 
@@ -290,7 +290,7 @@ def src_price_day(
     """Open, high, low, close and volume per symbol for one UTC trading day; symbols
     without a bar that day are skipped."""
     bars = _winning_bars(_ok_batches(spark, landing, _symbols(tickers)), date, date)
-    return bars.select("ticker", F.col("day").alias("date"), "open", "high", "low", "close", "volume")
+    return bars.select("ticker", epoch_ms_utc_date("timestamp").alias("date"), "open", "high", "low", "close", "volume")
 
 
 def listed_symbols(spark: SparkSession, landing: str) -> DataFrame:
@@ -324,8 +324,9 @@ def price_requests_run(
 
 def stored_prices(spark: SparkSession, landing: str) -> DataFrame:
     """The rows of ``price_data`` after a load of all landed batches, without writing the table."""
-    bars = PRICE_DATA.conform(price_candidates(read_landed(spark, landing, "bar_batches")))
-    return latest_per_key(bars, PRICE_DATA.keys, ["batch_id"])
+    bars = price_candidates(read_landed(spark, landing, "bar_batches"))
+    # Month and search key follow from the key, so they are added to the winners only and not shuffled.
+    return PRICE_DATA.conform(latest_per_key(bars, PRICE_DATA.keys, ["batch_id"]))
 
 
 def price_coverage_gaps(spark: SparkSession, landing: str) -> DataFrame:
